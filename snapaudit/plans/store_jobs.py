@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapaudit.operators import catalog, ledger
+from snapaudit.operators import catalog
+from snapaudit.plans.ingest import update_ledger
 from snapaudit.operators.catalog import REJECTED
 from snapaudit.plans import diff_jobs
 from snapaudit.plans.ledger_jobs import run_label
@@ -48,21 +49,6 @@ def write_upload_ledger(spark: SparkSession, root: str, label: str | None = None
     return stores.scan_upload_ledger(spark, path)
 
 
-def update_ledger(spark: SparkSession, curated: DataFrame, path: str, label: str) -> int:
-    """Append the uploads the stored ledger lacks; returns the number of its rows dated ``label``.
-
-    The new rows are computed against the stored ledger and only appended,
-    so a rerun adds nothing, and a retry after a stop still counts the rows
-    an earlier attempt appended.
-    """
-    current = stores.scan_upload_ledger(spark, path)
-    # Materialise the new rows before appending next to the parts they were computed from.
-    rows = ledger.new_ledger_rows(curated, current, label).checkpoint()
-    if not rows.isEmpty():
-        stores.append_upload_ledger(rows, path)
-    return stores.scan_upload_ledger(spark, path).where(F.col("date_added") == label).count()
-
-
 def archive_snapshot(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
     """Archive the dates the gate keeps on archive days, then list what the archive holds."""
     path = f"{new_work_dir(spark, 'archive')}/snapshots"
