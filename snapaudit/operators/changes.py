@@ -48,9 +48,12 @@ class PairDiff:
     def disclosure_differs(self) -> DataFrame:
         return diff.shared(self.stats).select(*self.by, *self.spec.disclosure, "differs")
 
+    def removed_keys(self) -> DataFrame:
+        return self.stats.where(F.col("has_old") & ~F.col("has_new")).select(*self.by, *self.spec.disclosure)
+
     def removed_disclosures(self, label: Column) -> DataFrame:
         s = self.spec
-        gone = self.stats.where(F.col("has_old") & ~F.col("has_new"))
+        gone = diff.row_picks(self.tuples, self.removed_keys(), s.disclosure, s, self.by)
         return gone.select(
             *self.by,
             F.col(s.well).alias("APINumber"),
@@ -79,9 +82,20 @@ class PairDiff:
     def well_row_tally(self) -> DataFrame:
         return diff.affected(self.wells).select(*self.by, self.spec.well, "n_shared", "n_old_only", "n_new_only")
 
+    def affected_shared_keys(self) -> DataFrame:
+        """Shared disclosures of affected wells."""
+        s = self.spec
+        hit = diff.affected(self.wells).select(*self.by, s.well)
+        return self.shared_keys().join(hit, [*self.by, s.well], "left_semi")
+
+    def representatives(self) -> DataFrame:
+        s = self.spec
+        return diff.row_picks(self.tuples, self.affected_shared_keys(), [s.well], s, self.by).select(
+            *self.by, s.well, "rep")
+
     def well_representative(self) -> DataFrame:
         s = self.spec
-        return diff.affected(self.wells).select(
+        return self.representatives().select(
             *self.by, s.well,
             F.col("rep.upload").alias(s.upload),
             F.col("rep.line").alias(s.line),
@@ -99,7 +113,7 @@ class PairDiff:
 
     def changed_wells(self, label: Column) -> DataFrame:
         s = self.spec
-        hit = diff.affected(self.wells)
+        hit = self.representatives()
         return hit.join(self.changed_fields(), [*self.by, s.well], "left").select(
             *self.by,
             F.col(s.well).alias("APINumber"),
@@ -230,7 +244,11 @@ def hashed_changed_wells(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC
 
 def operator_edit_rate(d: PairDiff) -> DataFrame:
     """Per operator (as the old snapshot names it): shared, edited and removed disclosures."""
-    stats = d.stats.where("has_old").withColumn("_op", F.col("old_operator.v"))
+    s = d.spec
+    old_keys = d.stats.where("has_old").select(*d.by, *s.disclosure)
+    ops = diff.row_picks(d.tuples, old_keys, s.disclosure, s, d.by).select(
+        *d.by, *s.disclosure, F.col("old_operator.v").alias("_op"))
+    stats = d.stats.where("has_old").join(ops, [*d.by, *s.disclosure])
     is_shared = F.col("has_new")
     out = stats.groupBy(*d.by, F.col("_op").alias(d.spec.operator)).agg(
         F.count_if(is_shared).alias("n_shared"),

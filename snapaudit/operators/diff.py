@@ -50,15 +50,13 @@ def _first_value(spec: SnapshotSpec, column: str, side: str = N_OLD):
 
 
 def disclosure_stats(tuples: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
-    """One row per disclosure of either snapshot with everything the change log needs."""
+    """One row per disclosure of either snapshot: sides present, multiset difference and row tallies.
+
+    Only counts and flags are aggregated here, so the aggregation stays
+    hash-based over all tuples; values picked from rows (``row_picks``) are
+    computed for the few disclosures that need them.
+    """
     n_old, n_new = F.col(N_OLD), F.col(N_NEW)
-    rep = F.struct(
-        F.col(spec.upload).alias("upload"),
-        F.col(spec.line).alias("line"),
-        (n_old == 0).alias("not_in_old"),
-        F.col(spec.operator).alias("operator"),
-        F.col(spec.job_end).alias("job_end"),
-    )
     return tuples.groupBy(*by, *spec.disclosure).agg(
         F.bool_or(n_old > 0).alias("has_old"),
         F.bool_or(n_new > 0).alias("has_new"),
@@ -69,7 +67,26 @@ def disclosure_stats(tuples: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by
         F.sum(n_old * n_new).alias("n_shared"),
         F.sum(F.when(n_new == 0, n_old).otherwise(0)).alias("n_old_only"),
         F.sum(F.when(n_old == 0, n_new).otherwise(0)).alias("n_new_only"),
-        F.min(rep).alias("rep"),
+    )
+
+
+def representative(spec: SnapshotSpec = DISCLOSURE_SPEC):
+    """The tuple lowest by (upload, line key, not in old, operator, job end), nulls first."""
+    return F.min(F.struct(
+        F.col(spec.upload).alias("upload"),
+        F.col(spec.line).alias("line"),
+        (F.col(N_OLD) == 0).alias("not_in_old"),
+        F.col(spec.operator).alias("operator"),
+        F.col(spec.job_end).alias("job_end"),
+    ))
+
+
+def row_picks(tuples: DataFrame, keys: DataFrame, group: Sequence[str], spec: SnapshotSpec = DISCLOSURE_SPEC,
+              by: Sequence[str] = ()) -> DataFrame:
+    """Per ``group``, over the tuples of the disclosures in ``keys``: representative row and old header values."""
+    rows = tuples.join(keys, [*by, *spec.disclosure], "left_semi")
+    return rows.groupBy(*by, *group).agg(
+        representative(spec).alias("rep"),
         _first_value(spec, spec.operator).alias("old_operator"),
         _first_value(spec, spec.job_end).alias("old_job_end"),
     )
@@ -94,7 +111,7 @@ def presence_side(stats: DataFrame) -> DataFrame:
 
 
 def well_stats(stats: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
-    """Per well, over its shared disclosures: affected flag, tallies and representative row."""
+    """Per well, over its shared disclosures: affected flag and row tallies."""
     return shared(stats).groupBy(*by, spec.well).agg(
         F.bool_or("one_sided").alias("affected"),
         F.sum("n_shared").alias("n_shared"),
@@ -102,7 +119,6 @@ def well_stats(stats: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Seque
         F.sum("n_new_only").alias("n_new_only"),
         F.sum("old_rows").alias("old_rows"),
         F.sum("new_rows").alias("new_rows"),
-        F.min("rep").alias("rep"),
     )
 
 

@@ -19,7 +19,11 @@ def snapshot_fingerprint(spark: SparkSession, root: str) -> DataFrame:
 
 
 def arrival_gate(spark: SparkSession, root: str, force: bool = False, allow_shrink: bool = False) -> DataFrame:
-    return catalog.arrival_gate(snapshot_fingerprint(spark, root), S, force, allow_shrink)
+    """Gate decisions for every archived date; the default decisions are kept for the session's later jobs."""
+    if force or allow_shrink:
+        return catalog.arrival_gate(snapshot_fingerprint(spark, root), S, force, allow_shrink)
+    rows = gate_view(spark, root).rows
+    return spark.createDataFrame(list(rows), f"{S.date} date, status string, previous date, archived boolean")
 
 
 def download_gate(spark: SparkSession, root: str, force: bool = False) -> DataFrame:
