@@ -26,6 +26,14 @@ CHANGED = "changes within disclosure"
 CHANGE_COLUMNS = ["APINumber", "UploadKey", "new_date", "type_of_diff", "fields_changed", "OperatorName", "orig_date"]
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where null matches null (line keys may be null)."""
+    lhs, rhs = left.alias("l"), right.alias("r")
+    cond = [F.col(f"l.`{k}`").eqNullSafe(F.col(f"r.`{k}`")) for k in keys]
+    rest = [F.col(f"r.`{c}`") for c in right.columns if c not in keys]
+    return lhs.join(rhs, cond).select(*[F.col(f"l.`{c}`") for c in left.columns], *rest)
+
+
 class PairDiff:
     """Lazy products of the diff of tagged snapshot rows (see ``operators.pairs``)."""
 
@@ -147,11 +155,11 @@ class PairDiff:
             F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
         sides = rows.groupBy(*keys).agg(
             F.bool_or(F.col(N_OLD) > 0).alias("has_old"), F.bool_or(F.col(N_NEW) > 0).alias("has_new"))
-        values = values.join(sides, keys)
+        values = _null_safe_join(values, sides, keys)
         paired = values.where(F.col("has_old") & F.col("has_new"))
         old = paired.where("in_old").select(*keys, "field", F.col("value").alias("old_value"))
         new = paired.where("in_new").select(*keys, "field", F.col("value").alias("new_value"))
-        both = (old.join(new, [*keys, "field"]).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        both = (_null_safe_join(old, new, [*keys, "field"]).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
                 .select(*keys, F.lit("both").alias("side"), "field", "old_value", "new_value"))
         lonely = values.where(~(F.col("has_old") & F.col("has_new"))).select(
             *keys,
