@@ -103,7 +103,7 @@ def restrict_to_shared(spark: SparkSession, root: str, old_date=None, new_date=N
     archive = table(spark, root, SNAPSHOTS)
     keys = shared_disclosures(P.tag_pair(archive, old_date, new_date, S, keep=S.disclosure), S)
     rows = P.keyed(archive.where(F.col(S.date).isin(old_date, new_date)), S)
-    return rows.join(keys, S.disclosure, "left_semi").drop(S.lineage)
+    return rows.join(keys, S.disclosure, "left_semi").select(*[c for c in archive.columns if c != S.lineage])
 
 
 def affected_well_rows(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
