@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.window import Window
+
 from snapaudit.functions.rows import canonical_row, row_hash
 from snapaudit.operators.catalog import row_text_columns
 from snapaudit.operators.pairs import keyed
@@ -32,14 +34,35 @@ def disclosure_header(rows: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) ->
     )
 
 
+def number_within(rows: DataFrame, group: list[str], order: list, name: str) -> DataFrame:
+    """Add ``name`` = 0-based position of each row within its group, in ``order``.
+
+    A window partitioned by the group would put a hot group in one task.
+    Instead the rows are range-partitioned and sorted on (group, order),
+    which spreads a large group over several consecutive partitions; each
+    row's position is its rank inside its partition plus the number of the
+    group's rows in earlier partitions. The sorted rows are checkpointed so
+    that partition numbers stay fixed if a task is retried.
+    """
+    keys = [F.col(c) for c in group] + list(order)
+    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_part", F.spark_partition_id())
+    ranged = ranged.checkpoint()
+    local = ranged.withColumn("_rank", F.row_number().over(Window.partitionBy("_part", *group).orderBy(*order)) - 1)
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    numbered = local.join(offsets, ["_part", *group])
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(
+        "_part", "_rank", "_n", "_offset")
+
+
 def canonical_line_order(rows: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
     """Number each disclosure's lines from 0 by line key, then row text, nulls last."""
     text = canonical_row(row_text_columns(rows.columns, spec))
     lines = keyed(rows, spec).select(*spec.disclosure, spec.line, text.alias("row_text"))
-    from pyspark.sql.window import Window
-    order = Window.partitionBy(*spec.disclosure).orderBy(
-        F.col(spec.line).asc_nulls_last(), F.col("row_text").asc_nulls_last())
-    return lines.select(*spec.disclosure, (F.row_number().over(order) - 1).alias("line_no"), spec.line, "row_text")
+    order = [F.col(spec.line).asc_nulls_last(), F.col("row_text").asc_nulls_last()]
+    numbered = number_within(lines, list(spec.disclosure), order, "line_no")
+    return numbered.select(*spec.disclosure, "line_no", spec.line, "row_text")
 
 
 def key_quarantine(rows: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> tuple[DataFrame, DataFrame]:

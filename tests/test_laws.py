@@ -67,3 +67,18 @@ def test_label_helpers(spark):
     df = spark.createDataFrame([("3/9/2024 12:00:00 AM",), ("12/31/2023",), ("2/30/2024 1:00",), ("x",), (None,)], "t string")
     got = [r[0] for r in df.select(leading_us_date(F.col("t"))).collect()]
     assert got == [dt.date(2024, 3, 9), dt.date(2023, 12, 31), None, None, None]
+
+
+def test_numbering_within_groups_matches_a_window(spark):
+    from pyspark.sql.window import Window
+
+    from snapaudit.operators.keys import number_within
+
+    # One hot group and many small ones, with repeated values.
+    rows = spark.range(5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("g"),
+        (F.col("id") % 11).cast("string").alias("k"), (F.col("id") * 7919 % 1000).alias("v")).repartition(7)
+    order = [F.col("k").asc_nulls_last(), F.col("v").asc_nulls_last()]
+    got = number_within(rows, ["g"], order, "n").select("g", "k", "v", "n")
+    want = rows.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)) - 1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("g", "k", "v", "n").collect()))
