@@ -15,6 +15,11 @@ from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import PairDiff
 from snapaudit.operators.diff import shared_disclosures
 from snapaudit.plans.tables import SNAPSHOTS, gate_view, label_of, table
+from snapaudit.functions.rows import row_hash as hash_of
+from snapaudit.operators import keys as K
+from snapaudit.operators.catalog import with_row_text
+from snapaudit.operators.changes import hashed_changed_wells as find_hashed
+from snapaudit.operators.changes import operator_edit_rate as edit_rate
 from snapaudit.spec import DISCLOSURE_SPEC
 
 
@@ -117,32 +122,27 @@ def affected_well_rows(spark: SparkSession, root: str, old_date=None, new_date=N
 
 
 def hashed_changed_wells(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    from snapaudit.operators.changes import hashed_changed_wells as find
-    return find(_pair_rows(spark, root, old_date, new_date), DISCLOSURE_SPEC)
+    return find_hashed(_pair_rows(spark, root, old_date, new_date), DISCLOSURE_SPEC)
 
 
 def operator_edit_rate(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    from snapaudit.operators.changes import operator_edit_rate as rate
-    return rate(pair_diff(spark, root, old_date, new_date)[0])
+    return edit_rate(pair_diff(spark, root, old_date, new_date)[0])
 
 
 def cas_churn(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    from snapaudit.operators.keys import cas_churn as churn
     S = DISCLOSURE_SPEC
-    return churn(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=[S.cas]), S)
+    return K.cas_churn(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=[S.cas]), S)
 
 
 def file_count_drift(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    from snapaudit.operators.keys import file_count_drift as drift
     S = DISCLOSURE_SPEC
-    return drift(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=[S.lineage]), S)
+    return K.file_count_drift(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=[S.lineage]), S)
 
 
 def file_reshuffle(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    from snapaudit.operators.keys import file_reshuffle as reshuffle
     S = DISCLOSURE_SPEC
     cols = [c for c in table(spark, root, SNAPSHOTS).columns if c != S.date]
-    return reshuffle(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=cols), S)
+    return K.file_reshuffle(_pair_rows(spark, root, old_date, new_date, complete_keys=False, keep=cols), S)
 
 
 def _latest(spark, root, new_date):
@@ -152,31 +152,25 @@ def _latest(spark, root, new_date):
 
 
 def disclosure_keys(spark: SparkSession, root: str, new_date=None) -> DataFrame:
-    from snapaudit.operators.keys import disclosure_keys as keys
-    return keys(_latest(spark, root, new_date), DISCLOSURE_SPEC)
+    return K.disclosure_keys(_latest(spark, root, new_date), DISCLOSURE_SPEC)
 
 
 def disclosure_header(spark: SparkSession, root: str, old_date=None) -> DataFrame:
-    from snapaudit.operators.keys import disclosure_header as header
     if old_date is None:
         old_date = gate_view(spark, root).latest_pair()[0]
-    return header(P.snapshot(table(spark, root, SNAPSHOTS), old_date, DISCLOSURE_SPEC), DISCLOSURE_SPEC)
+    return K.disclosure_header(P.snapshot(table(spark, root, SNAPSHOTS), old_date, DISCLOSURE_SPEC), DISCLOSURE_SPEC)
 
 
 def canonical_row(spark: SparkSession, root: str, new_date=None) -> DataFrame:
-    from snapaudit.operators.catalog import with_row_text
     S = DISCLOSURE_SPEC
     return with_row_text(_latest(spark, root, new_date), S).select(S.well, S.upload, S.line, "row_text")
 
 
 def row_hash(spark: SparkSession, root: str, new_date=None) -> DataFrame:
-    from snapaudit.functions.rows import row_hash as hash_of
-    from snapaudit.operators.catalog import with_row_text
     S = DISCLOSURE_SPEC
     rows = with_row_text(_latest(spark, root, new_date), S)
     return rows.select(S.well, S.upload, S.line, hash_of(F.col("row_text")).alias("row_hash"))
 
 
 def canonical_line_order(spark: SparkSession, root: str, new_date=None) -> DataFrame:
-    from snapaudit.operators.keys import canonical_line_order as order
-    return order(_latest(spark, root, new_date), DISCLOSURE_SPEC)
+    return K.canonical_line_order(_latest(spark, root, new_date), DISCLOSURE_SPEC)

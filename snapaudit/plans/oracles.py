@@ -1,4 +1,4 @@
-"""Reference SQL statements of what some jobs return, for checking them with another engine.
+"""SQL statements of what some jobs return, for checking them with another engine.
 
 Each ``<job>.sql`` beside this module states, in DuckDB's dialect, the
 result of the job of the same name over the stored tables registered as

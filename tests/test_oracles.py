@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL run by DuckDB over the same stored tables."""
+"""Jobs against SQL statements of their results, run by DuckDB over the same stored tables."""
 
 import datetime as dt
 import decimal
@@ -38,7 +38,7 @@ def root(request):
 
 
 @pytest.mark.parametrize("name", oracles.names())
-def test_job_matches_reference_sql(spark, root, name):
+def test_job_matches_its_sql(spark, root, name):
     old, new = gate_view(spark, root).latest_pair()
     con = duckdb.connect()
     for t in TABLES:
