@@ -54,10 +54,6 @@ def header_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return keys.header_conflicts(table(spark, root, SNAPSHOTS), S)
 
 
-def key_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return keys.key_quarantine(table(spark, root, SNAPSHOTS), S)[0]
-
-
 def _kept(spark: SparkSession, root: str):
     return table(spark, root, SNAPSHOTS), gate_view(spark, root).kept
 

@@ -27,15 +27,30 @@ def unseen_records(spark: SparkSession, root: str) -> DataFrame:
     return ledger.unseen_records(table(spark, root, CURATED), table(spark, root, LEDGER))
 
 
-def update_upload_ledger(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
-    """Rows the update adds: uploads the ledger has never recorded."""
+def new_uploads(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
+    """Rows an update would add: uploads the ledger has never recorded."""
     return ledger.new_ledger_rows(table(spark, root, CURATED), table(spark, root, LEDGER),
                                   run_label(spark, root, label))
 
 
+def update_upload_ledger(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
+    """Append the never-seen uploads to a stored copy of the ledger; returns the rows appended.
+
+    The store starts as a copy of ``upload_dates`` in a fresh folder under
+    the shared checkpoint folder, so the given table is never written.
+    """
+    from snapaudit.plans.ingest import append_new_uploads
+    from snapaudit.session import new_work_dir
+    from snapaudit.sources import stores
+
+    path = f"{new_work_dir(spark, 'ledger')}/upload_dates"
+    stores.append_upload_ledger(table(spark, root, LEDGER), path)
+    return append_new_uploads(spark, table(spark, root, CURATED), path, run_label(spark, root, label))
+
+
 def reporting_backlog(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
     before = table(spark, root, LEDGER)
-    return ledger.reporting_backlog(before, update_upload_ledger(spark, root, label))
+    return ledger.reporting_backlog(before, new_uploads(spark, root, label))
 
 
 def record_count_drift(spark: SparkSession, root: str) -> DataFrame:

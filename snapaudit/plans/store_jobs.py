@@ -21,8 +21,12 @@ from snapaudit.sources import release, stores
 from snapaudit.spec import DISCLOSURE_SPEC as S
 
 
-def write_change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
-    """Merge one run into the cumulative log, replacing any earlier records with the run's label."""
+def store_change_run(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> tuple[str, str, str]:
+    """Diff a pair, write the run under its label (also when empty) and merge it into the cumulative log.
+
+    The log store starts as a copy of ``change_history`` in a fresh folder
+    under the shared checkpoint folder. Returns (runs folder, log folder, label).
+    """
     work = new_work_dir(spark, "change-log")
     log_path, runs_path = f"{work}/log", f"{work}/runs"
     stores.seed_log_store(table(spark, root, HISTORY), log_path)
@@ -30,6 +34,18 @@ def write_change_log(spark: SparkSession, root: str, old_date=None, new_date=Non
     lab = run_label_of(spark, root, new_date, label)
     stores.write_run(run, runs_path, lab)
     stores.merge_run(stores.read_run(spark, runs_path, lab), log_path, lab)
+    return runs_path, log_path, lab
+
+
+def change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
+    """The run's change records, as stored under its label after merging them into the cumulative log."""
+    runs_path, _, lab = store_change_run(spark, root, old_date, new_date, label)
+    return stores.read_run(spark, runs_path, lab)
+
+
+def write_change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
+    """Merge one run into the cumulative log, replacing any earlier records with the run's label."""
+    _, log_path, _ = store_change_run(spark, root, old_date, new_date, label)
     return stores.read_log_store(spark, log_path)
 
 
@@ -75,13 +91,19 @@ def publish_release(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def key_quarantine_split(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
     """Write quarantined rows to a side table and return its path with the clean rows."""
-    from snapaudit.operators.keys import key_quarantine
-    held, clean = key_quarantine(table(spark, root, SNAPSHOTS), S)
+    from snapaudit.operators.keys import key_quarantine as split
+    held, clean = split(table(spark, root, SNAPSHOTS), S)
     path = f"{new_work_dir(spark, 'quarantine')}/rows"
     held.write.mode("errorifexists").parquet(path)
     return path, clean
 
 
+def key_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined rows, as written to their side table."""
+    path, _ = key_quarantine_split(spark, root)
+    return spark.read.parquet(path)
+
+
 def not_rejected(gate: DataFrame) -> DataFrame:
     return gate.where(F.col("status") != REJECTED)
 
