@@ -3,7 +3,9 @@
 Each ``<job>.sql`` beside this module states, in DuckDB's dialect, the
 result of the job of the same name over the stored tables registered as
 views under their names. Placeholders ``{old_date}``, ``{new_date}`` and
-``{label}`` stand for the compared snapshot dates and the run label.
+``{label}`` stand for the compared snapshot dates and the run label;
+``{gate}`` stands for the common steps in ``archive_gate.sqlpart`` (the
+catalog, the arrival gate and the published dates).
 """
 
 from __future__ import annotations
@@ -19,4 +21,5 @@ def names() -> list[str]:
 
 def statement(name: str, old_date: str, new_date: str, label: str | None = None) -> str:
     text = (HERE / f"{name}.sql").read_text()
-    return text.format(old_date=old_date, new_date=new_date, label=label or new_date)
+    gate = (HERE / "archive_gate.sqlpart").read_text().rstrip()
+    return text.format(old_date=old_date, new_date=new_date, label=label or new_date, gate=gate)

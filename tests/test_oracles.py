@@ -7,12 +7,12 @@ import os
 import duckdb
 import pytest
 
-from snapaudit.plans import archive_jobs, diff_jobs, ledger_jobs, oracles
+from snapaudit.plans import archive_jobs, diff_jobs, ledger_jobs, oracles, store_jobs
 from snapaudit.plans.tables import gate_view
 from tests.conftest import data_root
 
-TABLES = ["snapshot_lines", "chem_records", "upload_dates", "change_history"]
-JOBS = {name: getattr(mod, name) for mod in (diff_jobs, archive_jobs, ledger_jobs)
+TABLES = ["snapshot_lines", "chem_records", "upload_dates", "change_history", "downloads"]
+JOBS = {name: getattr(mod, name) for mod in (diff_jobs, archive_jobs, ledger_jobs, store_jobs)
         for name in oracles.names() if hasattr(mod, name)}
 
 
