@@ -37,12 +37,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 class PairDiff:
     """Lazy products of the diff of tagged snapshot rows (see ``operators.pairs``)."""
 
-    def __init__(self, tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()):
+    def __init__(self, tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = (),
+                 tuples: DataFrame | None = None):
+        """``tuples`` may be a stored copy of ``diff.tuple_counts(tagged, by)``, so that
+        products with several branches aggregate the snapshots only once."""
         self.spec = spec
         self.by = list(by)
         self.tagged = tagged
         self.columns = diff.data_columns(tagged, by)
-        self.tuples = diff.tuple_counts(tagged, by)
+        self.tuples = diff.tuple_counts(tagged, by) if tuples is None else tuples
         self.stats = diff.disclosure_stats(self.tuples, spec, by)
         self.wells = diff.well_stats(self.stats, spec, by)
 

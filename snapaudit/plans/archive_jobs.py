@@ -9,8 +9,10 @@ from snapaudit.operators import catalog, keys, links, timeline
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import CHANGE_COLUMNS, PairDiff
 from snapaudit.operators.history import well_change_summary as summarise_wells
+from snapaudit.operators.diff import tuple_counts
 from snapaudit.operators.pairs import PAIR
 from snapaudit.plans.tables import DOWNLOADS, HISTORY, SNAPSHOTS, gate_view, table
+from snapaudit.session import stage
 from snapaudit.spec import DISCLOSURE_SPEC as S
 
 
@@ -98,8 +100,9 @@ def well_link_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pairs_diff(spark: SparkSession, root: str, pairs: list[tuple]) -> PairDiff:
+    """The diff of many pairs at once, with the distinct tuples of all pairs computed once and stored."""
     tagged = P.tag_pairs(spark, table(spark, root, SNAPSHOTS), pairs, S)
-    return PairDiff(tagged, S, by=[PAIR])
+    return PairDiff(tagged, S, by=[PAIR], tuples=stage(spark, tuple_counts(tagged, [PAIR]), "pairs-tuples"))
 
 
 def accepted_pairs(spark: SparkSession, root: str) -> list[tuple]:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import PairDiff
-from snapaudit.operators.diff import shared_disclosures
+from snapaudit.operators.diff import shared_disclosures, tuple_counts
+from snapaudit.session import stage
 from snapaudit.plans.tables import SNAPSHOTS, gate_view, label_of, table
 from snapaudit.functions.rows import row_hash as hash_of
 from snapaudit.operators import keys as K
@@ -29,10 +30,18 @@ def _resolve(spark: SparkSession, root: str, old_date, new_date, label):
     return P.as_date(old_date), P.as_date(new_date), label if label is not None else label_of(P.as_date(new_date))
 
 
-def pair_diff(spark: SparkSession, root: str, old_date=None, new_date=None, label=None):
+def pair_diff(spark: SparkSession, root: str, old_date=None, new_date=None, label=None, staged: bool = True):
+    """The diff of a pair and its run label.
+
+    With ``staged`` the distinct tuples of the pair (the one full-width
+    aggregation) are computed once and stored, which pays off for every
+    product built from more than one branch over them.
+    """
     old_date, new_date, label = _resolve(spark, root, old_date, new_date, label)
     archive = table(spark, root, SNAPSHOTS)
-    return PairDiff(P.tag_pair(archive, old_date, new_date, DISCLOSURE_SPEC)), F.lit(label)
+    tagged = P.tag_pair(archive, old_date, new_date, DISCLOSURE_SPEC)
+    tuples = stage(spark, tuple_counts(tagged), "pair-tuples") if staged else None
+    return PairDiff(tagged, tuples=tuples), F.lit(label)
 
 
 def change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
@@ -52,7 +61,7 @@ def changed_wells(spark: SparkSession, root: str, old_date=None, new_date=None,
 
 
 def disclosure_presence(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].disclosure_presence()
+    return pair_diff(spark, root, old_date, new_date, staged=False)[0].disclosure_presence()
 
 
 def row_diff(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
@@ -60,7 +69,7 @@ def row_diff(spark: SparkSession, root: str, old_date=None, new_date=None) -> Da
 
 
 def disclosure_differs(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].disclosure_differs()
+    return pair_diff(spark, root, old_date, new_date, staged=False)[0].disclosure_differs()
 
 
 def affected_wells(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
@@ -68,7 +77,7 @@ def affected_wells(spark: SparkSession, root: str, old_date=None, new_date=None)
 
 
 def well_row_tally(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].well_row_tally()
+    return pair_diff(spark, root, old_date, new_date, staged=False)[0].well_row_tally()
 
 
 def well_representative(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins at run time
 # (broadcasting small key sets, splitting skewed partitions), and a fixed
@@ -48,3 +48,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the shared checkpoint folder."""
     return f"{shared_root(spark)}/snapaudit/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as Parquet in a fresh shared folder and return the stored copy.
+
+    For an intermediate result that several branches of one job read: each
+    branch scans the stored copy, and only the columns it needs, instead of
+    recomputing it, and the lineage is cut there, so a lost executor costs
+    a re-read rather than a recomputation from the source tables.
+    """
+    path = f"{new_work_dir(spark, name)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
