@@ -19,9 +19,18 @@ from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 IS_OLD = "_is_old"
 PAIR = "_pair"
 
-# Roles are one or two rows per archived date; past this many the pair list
-# is not metadata any more and is joined without a broadcast hint.
-MAX_BROADCAST_ROLES = 100_000
+# Driver-built tables (roles, date positions, pairs) have a row or two per archived date;
+# past this many rows they are not metadata any more and get no broadcast hint.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_table(df: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a driver-built table of ``n_rows`` rows for broadcasting when it is metadata-sized.
+
+    Above the limit it is joined as an ordinary table, so adaptive
+    execution picks the join from its measured size.
+    """
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df
 
 
 def as_date(value) -> dt.date:
@@ -71,9 +80,8 @@ def tag_pairs(spark: SparkSession, archive: DataFrame, pairs: Sequence[tuple], s
     cols = list(keep) if keep is not None else spec.compared(archive.columns)
     roles = [(as_date(o), str(label), True) for o, _, label in pairs]
     roles += [(as_date(n), str(label), False) for _, n, label in pairs]
-    role_df = spark.createDataFrame(roles, f"{spec.date} date, {PAIR} string, {IS_OLD} boolean")
-    if len(roles) <= MAX_BROADCAST_ROLES:
-        role_df = F.broadcast(role_df)
+    role_df = small_table(spark.createDataFrame(roles, f"{spec.date} date, {PAIR} string, {IS_OLD} boolean"),
+                          len(roles))
     days = sorted({r[0] for r in roles})
     rows = keyed(archive.where(F.col(spec.date).isin(days)), spec)
     return rows.join(role_df, spec.date).select(PAIR, *cols, IS_OLD)

@@ -1,5 +1,5 @@
 -- First and last published date, dates present, gaps and presence at the latest published date.
-WITH RECURSIVE {gate},
+WITH RECURSIVE {archive_gate},
 seen AS (SELECT DISTINCT s.APINumber, s.UploadKey, s.snapshot_date, p.p
          FROM snapshot_lines s JOIN published p USING (snapshot_date)
          WHERE s.APINumber IS NOT NULL AND s.UploadKey IS NOT NULL)

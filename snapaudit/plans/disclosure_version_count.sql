@@ -1,5 +1,5 @@
 -- Dates present, distinct contents (sorted lists of row tuples) and the latest date the content changed.
-WITH RECURSIVE {gate},
+WITH RECURSIVE {archive_gate},
 c AS (SELECT s.APINumber, s.UploadKey, s.snapshot_date, list_sort(list(x)) AS content
       FROM snapshot_lines s CROSS JOIN LATERAL (SELECT s.* EXCLUDE (snapshot_date, raw_filename)) x
       WHERE s.snapshot_date IN (SELECT snapshot_date FROM published)

@@ -1,5 +1,5 @@
 -- Uploads whose set of well numbers differs between consecutive published dates.
-WITH RECURSIVE {gate},
+WITH RECURSIVE {archive_gate},
 w AS (SELECT s.UploadKey, p.p, s.snapshot_date, list_sort(list(DISTINCT s.APINumber)) AS wells
       FROM snapshot_lines s JOIN published p USING (snapshot_date)
       WHERE s.UploadKey IS NOT NULL AND s.APINumber IS NOT NULL

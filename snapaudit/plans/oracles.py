@@ -4,8 +4,9 @@ Each ``<job>.sql`` beside this module states, in DuckDB's dialect, the
 result of the job of the same name over the stored tables registered as
 views under their names. Placeholders ``{old_date}``, ``{new_date}`` and
 ``{label}`` stand for the compared snapshot dates and the run label;
-``{gate}`` stands for the common steps in ``archive_gate.sqlpart`` (the
-catalog, the arrival gate and the published dates).
+``{archive_gate}`` and ``{pair_changes}`` stand for the common steps in
+the ``.sqlpart`` files of the same names (the catalog, arrival gate and
+published dates; the tuples, sides and changes of a pair).
 """
 
 from __future__ import annotations
@@ -20,6 +21,6 @@ def names() -> list[str]:
 
 
 def statement(name: str, old_date: str, new_date: str, label: str | None = None) -> str:
-    text = (HERE / f"{name}.sql").read_text()
-    gate = (HERE / "archive_gate.sqlpart").read_text().rstrip()
-    return text.format(old_date=old_date, new_date=new_date, label=label or new_date, gate=gate)
+    params = {"old_date": old_date, "new_date": new_date, "label": label or new_date}
+    parts = {p.stem: p.read_text().rstrip().format(**params) for p in HERE.glob("*.sqlpart")}
+    return (HERE / f"{name}.sql").read_text().format(**params, **parts)

@@ -1,5 +1,5 @@
 -- Disclosures absent at the published date before one where they are present, after an earlier presence.
-WITH RECURSIVE {gate},
+WITH RECURSIVE {archive_gate},
 seen AS (SELECT DISTINCT s.APINumber, s.UploadKey, p.p
          FROM snapshot_lines s JOIN published p USING (snapshot_date)
          WHERE s.APINumber IS NOT NULL AND s.UploadKey IS NOT NULL),

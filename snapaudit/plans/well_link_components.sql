@@ -1,5 +1,5 @@
 -- Wells linked through an upload published under each of them, closed transitively; least well names the group.
-WITH RECURSIVE {gate},
+WITH RECURSIVE {archive_gate},
 e AS (SELECT DISTINCT s.APINumber AS w, s.UploadKey AS u
       FROM snapshot_lines s JOIN published USING (snapshot_date)
       WHERE s.APINumber IS NOT NULL AND s.UploadKey IS NOT NULL),
