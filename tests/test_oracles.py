@@ -32,9 +32,12 @@ def bag(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def root(request):
-    return os.path.join(data_root(), request.param)
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} is not in the test data")
+    return path
 
 
 @pytest.mark.parametrize("name", oracles.names())
