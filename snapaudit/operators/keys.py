@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pyspark.sql.window import Window
@@ -187,3 +187,22 @@ def file_reshuffle(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, is_o
         F.min(F.when(~old, F.col(spec.lineage))).alias("new_file"))
     moved = per_tuple.where((F.col("_o") == 1) & (F.col("_n") == 1) & ~F.col("old_file").eqNullSafe(F.col("new_file")))
     return moved.groupBy("old_file", "new_file").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+# Registry-number entries that withhold the chemical's identity, compared after trimming and
+# lower-casing; null and blank entries count as withheld too.
+WITHHELD_CAS = ("proprietary", "cbi", "na", "n/a", "confidential", "trade secret", "withheld")
+
+
+def is_withheld(cas: Column) -> Column:
+    text = F.lower(F.trim(cas))
+    return cas.isNull() | (text == "") | text.isin(list(WITHHELD_CAS))
+
+
+def withheld_cas_share(rows: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Per snapshot and operator (as each line names it): lines, lines withholding the registry number, share."""
+    counts = rows.groupBy(spec.date, spec.operator).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(is_withheld(F.col(spec.cas))).alias("n_withheld"))
+    return counts.select(spec.date, spec.operator, "n_lines", "n_withheld",
+                         (F.col("n_withheld") / F.col("n_lines")).cast("double").alias("share"))

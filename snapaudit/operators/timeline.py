@@ -137,3 +137,23 @@ def consecutive_pairs(dates: Sequence) -> list[tuple]:
     """(previous, date, label) for each date after the first, labelled by the later date."""
     days = sorted(as_date(d) for d in dates)
     return [(a, b, b.isoformat()) for a, b in zip(days, days[1:])]
+
+
+def operator_renames(spark: SparkSession, archive: DataFrame, dates: Sequence,
+                     spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Operator name changes on disclosures present at consecutive dates, counted per (date, old, new).
+
+    Each disclosure's operator at a date is taken as ``disclosure_header``
+    takes it (first line that has one). One aggregation over the archive
+    gives it for every (disclosure, date); consecutive dates are then
+    joined by position, so no rows are compared.
+    """
+    rows = keyed(published(archive, dates, spec), spec)
+    named = (rows.groupBy(*spec.disclosure, spec.date).agg(first_value(spec, spec.operator).alias("_op"))
+             .join(date_positions(spark, dates, spec), spec.date))
+    before = named.select(*spec.disclosure, (F.col(POS) + 1).alias(POS), F.col("_op").alias("old_operator"))
+    after = named.select(*spec.disclosure, POS, spec.date, F.col("_op").alias("new_operator"))
+    renamed = (before.join(after, [*spec.disclosure, POS])
+               .where(~F.col("old_operator").eqNullSafe(F.col("new_operator"))))
+    return renamed.groupBy(spec.date, "old_operator", "new_operator").agg(
+        F.count(F.lit(1)).alias("n_disclosures"), F.count_distinct(spec.well).alias("n_wells"))

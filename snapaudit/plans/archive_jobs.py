@@ -80,6 +80,16 @@ def disclosure_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     return timeline.disclosure_reporting_lag(spark, archive, dates, S)
 
 
+def withheld_cas_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of lines per snapshot and operator that withhold the chemical's registry number."""
+    return keys.withheld_cas_share(table(spark, root, SNAPSHOTS), S)
+
+
+def operator_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Operator names changed on the same disclosures between consecutive accepted snapshots."""
+    return timeline.operator_renames(spark, table(spark, root, SNAPSHOTS), gate_view(spark, root).accepted, S)
+
+
 def approx_reporting_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return timeline.approx_reporting_lag_quantiles(disclosure_reporting_lag(spark, root))
 
