@@ -157,3 +157,17 @@ def operator_renames(spark: SparkSession, archive: DataFrame, dates: Sequence,
                .where(~F.col("old_operator").eqNullSafe(F.col("new_operator"))))
     return renamed.groupBy(spec.date, "old_operator", "new_operator").agg(
         F.count(F.lit(1)).alias("n_disclosures"), F.count_distinct(spec.well).alias("n_wells"))
+
+
+def well_move_chains(spark: SparkSession, archive: DataFrame, dates: Sequence,
+                     spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Uploads moved between wells more than once, with their moves in date order.
+
+    A chain holds one entry per published date, so it is bounded by the
+    length of the archive, not by the data.
+    """
+    moves = moved_uploads(spark, archive, dates, spec)
+    chains = moves.groupBy(spec.upload).agg(
+        F.count(F.lit(1)).alias("n_moves"),
+        F.array_sort(F.collect_list(F.struct(spec.date, "old_wells", "new_wells"))).alias("moves"))
+    return chains.where(F.col("n_moves") >= 2)

@@ -80,6 +80,12 @@ def disclosure_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     return timeline.disclosure_reporting_lag(spark, archive, dates, S)
 
 
+def well_move_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads moved from well to well more than once over the published dates."""
+    archive, dates = _kept(spark, root)
+    return timeline.well_move_chains(spark, archive, dates, S)
+
+
 def withheld_cas_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of lines per snapshot and operator that withhold the chemical's registry number."""
     return keys.withheld_cas_share(table(spark, root, SNAPSHOTS), S)
