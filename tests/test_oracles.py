@@ -21,6 +21,8 @@ def norm(v):
         return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
