@@ -92,6 +92,26 @@ def arrival_gate(catalog: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, force
     return gated.select(spec.date, "status", "previous", archived.alias("archived"))
 
 
+def shrink_gate(gate: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Arrivals the gate rejected for being smaller than the latest accepted one.
+
+    Accepted sizes never fall, so the size to beat is the running maximum
+    of accepted sizes; the fold in ``sequential_gate`` keeps it exactly.
+    """
+    return gate.where(F.col("status") == REJECTED).select(spec.date)
+
+
+def unchanged_gate(gate: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Arrivals whose digest equals the latest accepted one's: nothing to process."""
+    return gate.where(F.col("status") == UNCHANGED).select(spec.date)
+
+
+def snapshot_pairs(gate: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """(old_date, new_date) for each accepted arrival and the accepted one before it."""
+    return (gate.where((F.col("status") == ACCEPTED) & F.col("previous").isNotNull())
+            .select(F.col("previous").alias("old_date"), F.col(spec.date).alias("new_date")))
+
+
 def download_gate(downloads: DataFrame, force: bool = False) -> DataFrame:
     """Gate bulk downloads by ZIP size and digest, in time order; identical entries count once."""
     entries = downloads.dropDuplicates()
@@ -115,8 +135,7 @@ def accepted_pairs(gate: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> lis
     The gate has one row per arrival, so its accepted rows are collected
     as plain metadata to drive the per-pair jobs.
     """
-    rows = (gate.where((F.col("status") == ACCEPTED) & F.col("previous").isNotNull())
-            .select("previous", spec.date).orderBy(spec.date).collect())
+    rows = snapshot_pairs(gate, spec).orderBy("new_date").collect()
     return [(r[0], r[1]) for r in rows]
 
 

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from snapaudit.functions.labels import format_field_list
 from snapaudit.operators import diff
 from snapaudit.operators.diff import N_NEW, N_OLD
+from snapaudit.operators.records import CHANGE_COLUMNS, stamp_records
 from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
 REMOVED = "disclosure removed"
 CHANGED = "changes within disclosure"
 
-CHANGE_COLUMNS = ["APINumber", "UploadKey", "new_date", "type_of_diff", "fields_changed", "OperatorName", "orig_date"]
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,16 +65,8 @@ class PairDiff:
     def removed_disclosures(self, label: Column) -> DataFrame:
         s = self.spec
         gone = diff.row_picks(self.tuples, self.removed_keys(), s.disclosure, s, self.by)
-        return gone.select(
-            *self.by,
-            F.col(s.well).alias("APINumber"),
-            F.col(s.upload).alias("UploadKey"),
-            label.alias("new_date"),
-            F.lit(REMOVED).alias("type_of_diff"),
-            F.lit("").alias("fields_changed"),
-            F.col("old_operator.v").alias("OperatorName"),
-            F.col("old_job_end.v").alias("orig_date"),
-        )
+        return stamp_records(gone, label, REMOVED, well=s.well, upload=s.upload, operator="old_operator.v",
+                             orig_date="old_job_end.v", keep=self.by)
 
     # -- rows ----------------------------------------------------------------------------------
     def row_diff(self) -> DataFrame:
@@ -124,17 +116,10 @@ class PairDiff:
 
     def changed_wells(self, label: Column) -> DataFrame:
         s = self.spec
-        hit = self.representatives()
-        return hit.join(self.changed_fields(), [*self.by, s.well], "left").select(
-            *self.by,
-            F.col(s.well).alias("APINumber"),
-            F.col("rep.upload").alias("UploadKey"),
-            label.alias("new_date"),
-            F.lit(CHANGED).alias("type_of_diff"),
-            format_field_list(F.coalesce(F.col("fields"), F.array().cast("array<string>"))).alias("fields_changed"),
-            F.col("rep.operator").alias("OperatorName"),
-            F.col("rep.job_end").alias("orig_date"),
-        )
+        hit = self.representatives().join(self.changed_fields(), [*self.by, s.well], "left")
+        fields = format_field_list(F.coalesce(F.col("fields"), F.array().cast("array<string>")))
+        return stamp_records(hit, label, CHANGED, fields, well=s.well, upload="rep.upload", operator="rep.operator",
+                             orig_date="rep.job_end", keep=self.by)
 
     def change_log(self, label: Column) -> DataFrame:
         """Removal records plus one record per silently edited well."""

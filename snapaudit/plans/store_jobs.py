@@ -32,7 +32,7 @@ def store_change_run(spark: SparkSession, root: str, old_date=None, new_date=Non
     stores.seed_log_store(table(spark, root, HISTORY), log_path)
     run = diff_jobs.change_log(spark, root, old_date, new_date, label)
     lab = run_label_of(spark, root, new_date, label)
-    stores.write_run(run, runs_path, lab)
+    stores.write_change_run(run, runs_path, lab)
     stores.merge_run(stores.read_run(spark, runs_path, lab), log_path, lab)
     return runs_path, log_path, lab
 
