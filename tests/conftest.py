@@ -15,7 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", "snapaudit-tests", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", "snapaudit-tests", {"spark.sql.shuffle.partitions": "8", "spark.ui.enabled": "false"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="snapaudit-tests-")
