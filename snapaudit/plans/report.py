@@ -3,8 +3,8 @@
 The report is a DataFrame of (section, key, seq, line): the inputs, the
 files whose row counts changed, new and dropped disclosures, and for each
 affected well its row tallies and sample old and new values. Every part
-is computed by the diff's own operators; ordering by (section, key, seq)
-gives the text, which ``write_report`` stores as one text file per run.
+is computed by the diff's own operators; ordering by (section, key, seq, line)
+gives the text, which ``write_report`` stores as ordered text parts per run.
 """
 
 from __future__ import annotations
@@ -59,5 +59,9 @@ def audit_report(spark: SparkSession, root: str, old_date=None, new_date=None) -
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Store the report as one ordered text file."""
-    report.orderBy("section", "key", "seq").select("line").coalesce(1).write.mode("overwrite").text(path)
+    """Store the report as ordered text: the part files, read in name order, give the lines in order.
+
+    The global sort range-partitions the lines, so a large report is
+    written by many tasks rather than funnelled through one.
+    """
+    report.orderBy("section", "key", "seq", "line").select("line").write.mode("overwrite").text(path)

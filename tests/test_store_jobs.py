@@ -42,3 +42,19 @@ def test_quarantine_side_table_holds_the_held_rows(spark, mid_root):
     assert rows(store_jobs.key_quarantine(spark, mid_root)) == rows(held)
     assert held.count() + clean.count() == archive.count()
     assert rows(clean.unionByName(archive.exceptAll(clean))) == rows(archive)
+
+
+def test_report_parts_read_in_order_give_the_sorted_report(spark, mid_root):
+    import glob
+
+    from snapaudit.plans.report import audit_report, write_report
+
+    report = audit_report(spark, mid_root)
+    path = f"{new_work_dir(spark, 'report')}/text"
+    write_report(report, path)
+    lines = []
+    for part in sorted(glob.glob(f"{path.removeprefix('file:')}/part-*")):
+        with open(part, encoding="utf-8") as f:
+            lines += f.read().splitlines()
+    want = [r[0] for r in report.orderBy("section", "key", "seq", "line").select("line").collect()]
+    assert lines == want and len(lines) > 0
