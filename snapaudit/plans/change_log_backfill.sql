@@ -1,57 +1,6 @@
 -- Change records of every accepted snapshot against the accepted one before it, labelled by the newer date.
 WITH RECURSIVE {archive_gate},
-pairs AS (SELECT previous AS old_date, snapshot_date AS new_date, strftime(snapshot_date, '%Y-%m-%d') AS pair
-          FROM gate WHERE status = 'accepted' AND previous IS NOT NULL),
-tagged AS (SELECT pr.pair, s.* EXCLUDE (snapshot_date, raw_filename), s.snapshot_date = pr.old_date AS is_old
-           FROM snapshot_lines s JOIN pairs pr ON s.snapshot_date = pr.old_date OR s.snapshot_date = pr.new_date
-           WHERE s.APINumber IS NOT NULL AND s.UploadKey IS NOT NULL),
-tuples AS (SELECT * EXCLUDE (is_old), count(*) FILTER (WHERE is_old) AS n_old,
-                  count(*) FILTER (WHERE NOT is_old) AS n_new
-           FROM tagged GROUP BY ALL),
-stats AS (SELECT pair, APINumber, UploadKey, bool_or(n_old > 0) AS has_old, bool_or(n_new > 0) AS has_new,
-                 bool_or(n_old = 0 OR n_new = 0) AS one_sided, bool_or(n_old <> n_new) AS differs
-          FROM tuples GROUP BY pair, APINumber, UploadKey),
-shared AS (SELECT * FROM stats WHERE has_old AND has_new),
-affected AS (SELECT pair, APINumber FROM shared GROUP BY pair, APINumber HAVING bool_or(one_sided)),
-cand AS (SELECT t.*, s.differs FROM tuples t JOIN shared s USING (pair, APINumber, UploadKey)
-         JOIN affected a USING (pair, APINumber)),
-rep AS (SELECT pair, APINumber, UploadKey, OperatorName, JobEndDate,
-               row_number() OVER (PARTITION BY pair, APINumber
-                                  ORDER BY UploadKey ASC NULLS FIRST, IngredientKey ASC NULLS FIRST,
-                                           (n_old = 0) ASC NULLS FIRST, OperatorName ASC NULLS FIRST,
-                                           JobEndDate ASC NULLS FIRST) AS rn
-        FROM cand),
-drilled AS (SELECT pair AS _p, APINumber AS _w, UploadKey AS _u, IngredientKey AS _k, n_old > 0 AS _o,
-                   n_new > 0 AS _n, * EXCLUDE (pair, IngredientKey, n_old, n_new, differs)
-            FROM cand WHERE differs),
-cells AS (SELECT * FROM drilled
-          UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (_p, _w, _u, _k, _o, _n))))),
-changed AS (SELECT _p, _w, field FROM cells GROUP BY _p, _w, _u, _k, field
-            HAVING NOT (bool_or(_o) AND bool_or(_n))
-                OR count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1),
-fields AS (SELECT _p AS pair, _w AS APINumber, list_sort(list(DISTINCT field)) AS fields
-           FROM changed GROUP BY _p, _w),
-wells AS (SELECT r.APINumber, r.UploadKey, r.pair AS new_date, 'changes within disclosure' AS type_of_diff,
-                 coalesce(array_to_string(list_transform(f.fields, lambda x: x || '; '), ''), '') AS fields_changed,
-                 r.OperatorName, r.JobEndDate AS orig_date
-          FROM rep r LEFT JOIN fields f USING (pair, APINumber) WHERE r.rn = 1),
-gone AS (SELECT pair, APINumber, UploadKey FROM stats WHERE has_old AND NOT has_new),
-old_rows AS (SELECT t.* FROM tuples t JOIN gone USING (pair, APINumber, UploadKey) WHERE t.n_old > 0),
-op AS (SELECT pair, APINumber, UploadKey, OperatorName,
-              row_number() OVER (PARTITION BY pair, APINumber, UploadKey
-                                 ORDER BY IngredientKey ASC NULLS FIRST, OperatorName) AS rn
-       FROM old_rows WHERE OperatorName IS NOT NULL),
-je AS (SELECT pair, APINumber, UploadKey, JobEndDate,
-              row_number() OVER (PARTITION BY pair, APINumber, UploadKey
-                                 ORDER BY IngredientKey ASC NULLS FIRST, JobEndDate) AS rn
-       FROM old_rows WHERE JobEndDate IS NOT NULL),
-removed AS (SELECT g.APINumber, g.UploadKey, g.pair AS new_date, 'disclosure removed' AS type_of_diff,
-                   '' AS fields_changed, op.OperatorName, je.JobEndDate AS orig_date
-            FROM gone g
-            LEFT JOIN op ON op.pair = g.pair AND op.APINumber = g.APINumber AND op.UploadKey = g.UploadKey
-                        AND op.rn = 1
-            LEFT JOIN je ON je.pair = g.pair AND je.APINumber = g.APINumber AND je.UploadKey = g.UploadKey
-                        AND je.rn = 1)
+{accepted_pairs}
 SELECT * FROM removed
 UNION ALL
 SELECT * FROM wells
