@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from snapaudit.llm.pieces import PieceEncoder, tokenizer_path
-from snapaudit.llm.ragged import gather, starts_of
+from snapaudit.llm.ragged import gather, starts_of, text_slices
 
 NEVER = 1 << 60
 
@@ -136,7 +136,7 @@ def encode_decode(docs: DataFrame, path: str, id_column: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, decoder = PieceEncoder(path, load_merger(path)), Decoder(path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1, 16 << 20)):
             starts, ids = encoder(batch.column(1))
             yield pa.record_batch({
                 id_column: batch.column(0),

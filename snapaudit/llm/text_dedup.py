@@ -160,6 +160,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("id").alias(id_column), "class_id", F.col("id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one document of each near-duplicate group; rows that repeat an id are reduced to one. Rows without an id stay."""
+    groups = near_duplicates(docs, id_column, text_column).groupBy(id_column).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    groups = stage(docs.sparkSession, groups.where(F.col(id_column).isNotNull() & (~F.col("kept") | (F.col("n") > 1))), "groups")
+    repeated = docs.join(groups.where("kept").select(id_column), id_column, "left_semi").dropDuplicates([id_column])
+    return docs.join(groups.select(id_column), id_column, "left_anti").unionByName(repeated)
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))

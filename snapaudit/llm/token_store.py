@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapaudit.llm.pieces import PieceEncoder, tokenizer_path
+from snapaudit.llm.ragged import text_slices
 from snapaudit.session import new_work_dir
 
 END_ID = 2
@@ -94,7 +95,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, id_column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, segment, start = PieceEncoder(tokenizer), TaskContext.get().partitionId(), 0, 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 1, 16 << 20)):
             starts, ids = encoder(batch.column(1))
             ids = np.insert(ids, starts[1:], END_ID).astype(np.uint32)
             starts = starts + np.arange(len(starts))
