@@ -1,41 +1,22 @@
-"""Wells linked through uploads published under more than one well number.
-
-Wells and uploads form a bipartite graph. Components are found by
-minimum-label propagation: each upload takes the least label of its
-wells, each well the least label of its uploads, until nothing changes.
-Every step is a partial aggregation (so a well or upload with huge degree
-is combined map-side), the number of rounds is bounded by the graph's
-diameter, and each round's labels are checkpointed to the shared folder
-to keep the lineage short.
-"""
+"""Wells linked through uploads published under more than one well number."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 1000
-
-
-def link_components(edges: DataFrame, node: str, via: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Component label (least ``node`` value) of every ``node`` in the graph of (node, via) edges."""
-    edges = edges.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select(node, F.col(node).alias("label")).distinct()
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
-        pulled = edges.join(via_label, via).groupBy(node).agg(F.min("label").alias("new_label"))
-        step = labels.join(pulled, node).select(
-            node, F.least("label", "new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_moved"))
-        step = step.checkpoint()
-        if not step.where("_moved").limit(1).count():
-            return step.select(node, "label")
-        labels = step.select(node, "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+from snapaudit.operators.components import components
 
 
 def well_link_components(rows: DataFrame, well: str = "APINumber", upload: str = "UploadKey") -> DataFrame:
-    """Wells sharing a component with at least one other well, with the component's least well and size."""
-    labels = link_components(rows, well, upload)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_wells")).where(F.col("n_wells") > 1)
-    return labels.join(sizes, "label").select(well, F.col("label").alias("component"), "n_wells")
+    """Wells sharing a component with at least one other well, with the component's least well and size.
+
+    Only uploads with two or more wells link anything. Each of them joins
+    its wells to the least one, so links grow with the rows and not with
+    the pairs of wells.
+    """
+    edges = rows.select(F.col(well).alias("a"), F.col(upload).alias("via")).dropna().distinct()
+    least = edges.groupBy("via").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
+    found = components(edges.join(least.select("via", "b"), "via").select("a", "b"))
+    sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n_wells"))
+    return found.join(sizes, "component").select(F.col("node").alias(well), "component", "n_wells")

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from snapaudit.functions.labels import leading_us_date
 from snapaudit.functions.rows import canonical_row, hash_sum, row_hash
 from snapaudit.operators.keys import first_value
-from snapaudit.operators.pairs import as_date, keyed, small_table
+from snapaudit.operators.pairs import as_date, keyed
 from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
 POS = "_pos"
@@ -27,7 +27,7 @@ def date_positions(spark: SparkSession, dates: Sequence, spec: SnapshotSpec = DI
     """Table of (date, position in order) for the given dates, broadcast when metadata-sized."""
     days = sorted(as_date(d) for d in dates)
     positions = spark.createDataFrame([(d, i) for i, d in enumerate(days)], f"{spec.date} date, {POS} int")
-    return small_table(positions, len(days))
+    return positions
 
 
 def published(archive: DataFrame, dates: Sequence, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:

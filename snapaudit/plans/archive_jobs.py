@@ -155,7 +155,7 @@ def pair_summary(spark: SparkSession, root: str) -> DataFrame:
     wells = d.wells.groupBy(PAIR).agg(F.count_if("affected").alias("n_affected_wells"))
     records = d.change_log(F.col(PAIR)).groupBy(PAIR).agg(F.count(F.lit(1)).alias("n_change_records"))
     frame = spark.createDataFrame([(o, n, lab) for o, n, lab in pairs], f"old_date date, new_date date, {PAIR} string")
-    out = P.small_table(frame, len(pairs))
+    out = frame
     for part in (side, differing, wells, records):
         out = out.join(part, PAIR, "left")
     counts = ["n_added", "n_removed", "n_shared", "n_differing", "n_affected_wells", "n_change_records"]

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from snapaudit.operators import catalog
 from snapaudit.operators.catalog import ACCEPTED
-from snapaudit.session import shared_root
-from snapaudit.sources.files import exists, list_file_infos
+from snapaudit.session import read_or_empty, shared_root
 from snapaudit.spec import DISCLOSURE_SPEC
 
 SNAPSHOTS = "snapshot_lines"
@@ -58,16 +57,10 @@ class GateView:
         return self.pairs[-1]
 
 
-_GATES: dict[tuple, GateView] = {}
-
-
 def gate_view(spark: SparkSession, root: str) -> GateView:
-    """Gate decisions for the archive under ``root``, computed once per session."""
-    key = (spark.sparkContext.applicationId, root.rstrip("/"))
-    if key not in _GATES:
-        rows = catalog.arrival_gate(stored_catalog(spark, root)).orderBy(DISCLOSURE_SPEC.date).collect()
-        _GATES[key] = GateView(tuple((r[0], r[1], r[2], r[3]) for r in rows))
-    return _GATES[key]
+    """Gate decisions for the archive under ``root`` as it is now; the stored catalog saves the fingerprints."""
+    rows = catalog.arrival_gate(stored_catalog(spark, root)).orderBy(DISCLOSURE_SPEC.date).collect()
+    return GateView(tuple((r[0], r[1], r[2], r[3]) for r in rows))
 
 
 def _date_file_keys(spark: SparkSession, root: str, archive: DataFrame) -> dict:
@@ -78,7 +71,8 @@ def _date_file_keys(spark: SparkSession, root: str, archive: DataFrame) -> dict:
     dates come from a scan of the date column alone.
     """
     date = DISCLOSURE_SPEC.date
-    files = list_file_infos(f"{root.rstrip('/')}/{SNAPSHOTS}.parquet")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/{SNAPSHOTS}.parquet")
+    files = sorted(tuple(r) for r in listing.select("path", "length", "modificationTime").collect())
     marker = re.compile(rf"/{date}=(\d{{4}}-\d{{2}}-\d{{2}})/")
     by_date: dict = {}
     for path, size, mtime in files:
@@ -108,15 +102,14 @@ def stored_catalog(spark: SparkSession, root: str) -> DataFrame:
     name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:24]
     store = f"{shared_root(spark)}/snapaudit/catalogs/{name}"
     current = spark.createDataFrame(sorted(keys.items()), f"{date} date, files_key string")
-    known = set()
-    if exists(store):
-        known = {(r[0], r[1]) for r in spark.read.parquet(store).select(date, "files_key").collect()}
+    schema = f"{date} date, n_rows bigint, size bigint, digest decimal(38,0), files_key string"
+    known = {(r[0], r[1]) for r in read_or_empty(spark, store, schema).select(date, "files_key").collect()}
     missing = sorted(d for d, k in keys.items() if (d, k) not in known)
     if missing:
         fresh = catalog.snapshot_fingerprint(archive.where(F.col(date).isin(missing)), DISCLOSURE_SPEC)
         fresh.join(current, date).select(date, "n_rows", "size", "digest", "files_key").write.mode(
             "append").parquet(store)
-    stored = spark.read.parquet(store).join(current, [date, "files_key"]).dropDuplicates([date])
+    stored = read_or_empty(spark, store, schema).join(current, [date, "files_key"]).dropDuplicates([date])
     return stored.select(date, "n_rows", "size", "digest")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins at run time
@@ -61,3 +62,13 @@ def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/data"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema, format: str = "parquet", **options) -> DataFrame:
+    """A store's rows; none if it does not exist yet, or if its first write was stopped before any data."""
+    try:
+        return spark.read.schema(schema).options(**options).format(format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

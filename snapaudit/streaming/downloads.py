@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 
 from snapaudit.functions.labels import is_archive_day, utc_day
 from snapaudit.operators.catalog import ACCEPTED, REJECTED, sequential_gate
-from snapaudit.sources.files import exists
+from snapaudit.session import read_or_empty
 
 DOWNLOAD_SCHEMA = ("download_id bigint, downloaded_at timestamp, archive_name string, n_bytes bigint, "
                    "sha256 string, http_status int")
+DECISION_SCHEMA = ("download_id bigint, status string, previous bigint, archived boolean, n_bytes bigint, "
+                   "sha256 string")
 
 
 def judge_batch(spark: SparkSession, batch: DataFrame, decisions_path: str) -> DataFrame:
     """Decisions for the entries of one batch that were never judged before."""
     entries = batch.dropDuplicates(["download_id"])
-    prior = None
-    if exists(decisions_path):
-        judged = spark.read.parquet(decisions_path)
-        entries = entries.join(judged.select("download_id"), "download_id", "left_anti")
-        prior = (judged.where(F.col("status") == ACCEPTED).orderBy(F.col("download_id").desc()).limit(1)
-                 .select("download_id", "n_bytes", "sha256", F.lit(None).cast("timestamp").alias("downloaded_at"),
-                         F.lit(0).alias("_seq")))
+    judged = read_or_empty(spark, decisions_path, DECISION_SCHEMA)
+    entries = entries.join(judged.select("download_id"), "download_id", "left_anti")
+    prior = (judged.where(F.col("status") == ACCEPTED).orderBy(F.col("download_id").desc()).limit(1)
+             .select("download_id", "n_bytes", "sha256", F.lit(None).cast("timestamp").alias("downloaded_at"),
+                     F.lit(0).alias("_seq")))
     fresh = entries.select("download_id", "n_bytes", "sha256", "downloaded_at", F.lit(1).alias("_seq"))
-    seq = fresh if prior is None else prior.unionByName(fresh)
+    seq = prior.unionByName(fresh)
     gated = sequential_gate(seq, ["_seq", "download_id"], "download_id", "n_bytes", "sha256")
     out = gated.join(fresh, "download_id")
     archived = (F.col("status") != REJECTED) & is_archive_day(utc_day(F.col("downloaded_at")))

@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from snapaudit.operators import catalog
-from snapaudit.plans import tables
 from snapaudit.plans.tables import SNAPSHOTS, stored_catalog, table
 from snapaudit.session import new_work_dir
 from snapaudit.spec import DISCLOSURE_SPEC as S
@@ -34,6 +33,5 @@ def test_partitioned_archive_refingerprints_only_changed_dates(spark, small_root
     assert sorted(second) == days
     assert all(second[d] == first[d] for d in days[:-1])
     assert second[last][1] == first[last][1] - 1
-    tables._GATES.clear()
     want = rows(catalog.arrival_gate(catalog.snapshot_fingerprint(table(spark, root, SNAPSHOTS), S)))
     assert rows(catalog.arrival_gate(stored_catalog(spark, root))) == want
