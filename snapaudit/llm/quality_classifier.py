@@ -128,7 +128,8 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "qua
         yield pa.record_batch({"model": pa.array([model.tobytes()], pa.binary())})
 
     chosen = labelled.select(F.col(text_column).alias("t"), F.col(label_column).cast("int").alias("y")).where("y IN (0, 1)")
-    return np.frombuffer(chosen.repartition(1).sortWithinPartitions("t", "y").mapInArrow(run, "model binary").first()[0], np.float32)
+    found = chosen.repartition(1).sortWithinPartitions("t", "y").mapInArrow(run, "model binary").first()
+    return np.frombuffer(found[0], np.float32) if found else np.zeros(N_BUCKETS + 1, np.float32)
 
 
 def score(docs: DataFrame, model: np.ndarray, text_column: str = "text", name: str = "score") -> DataFrame:

@@ -48,3 +48,17 @@ def text_slices(batch: pa.RecordBatch, column: int, limit: int = 8 << 20) -> Ite
         last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(first, last - first)
         first = last
+
+
+def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest connected number for each of ``n`` numbered items that the pairs ``a``, ``b`` link."""
+    label = np.arange(n)
+    while True:
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        apart = low != high
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, high[apart], low[apart])
+        while (label[label] != label).any():
+            label = label[label]

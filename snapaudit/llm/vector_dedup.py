@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapaudit.llm.components import components, local_components
+from snapaudit.llm.ragged import local_components
+from snapaudit.operators.components import components
 from snapaudit.session import stage
 
 COSINE = 0.9
