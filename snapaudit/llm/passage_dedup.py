@@ -229,21 +229,23 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     found = stage(spark, found.join(anchors, "anchor"), "runs")
 
     strings = found.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "size")).alias("at"))
-    strings = stage(spark, strings, "strings")
-    many = strings.groupBy("anchor").agg(F.count("*").alias("n")).select("anchor", (F.col("n") > MANY_STRINGS).alias("many"))
-    wanted = strings.join(many, "anchor").groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "at.size", "many")).alias("wanted"))
-    cut = texts.select("doc", "text").join(wanted, "doc").select("text", "wanted").mapInArrow(
+    number = strings.groupBy("anchor").agg(F.count("*").alias("n"))
+    strings = stage(spark, strings.join(number, "anchor").withColumn("many", F.col("n") > MANY_STRINGS), "strings")
+    wanted = strings.where("n > 1").groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "at.size", "many")).alias("wanted"))
+    # Rows that are equal in id and text would each yield the same strings.
+    cut = texts.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]).select("text", "wanted").mapInArrow(
         _cut_strings, "anchor long, digest long, copies long, string binary, passages array<long>")
-    # Rows equal in id and text each yield the same strings.
-    cut = stage(spark, cut, "strings").dropDuplicates(["anchor", "digest"])
+    cut = stage(spark, cut, "strings")
 
     result = "anchor long, digest long, firsts array<int>, lasts array<int>"
-    groups = 1 + (strings.agg(F.sum("at.size")).first()[0] or 0) // GROUP_BYTES
+    groups = 1 + (strings.where("n > 1").agg(F.sum("at.size")).first()[0] or 0) // GROUP_BYTES
     merged = cut.where("string IS NOT NULL").groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(_merge_bucket, result)
     passage = cut.where("string IS NULL").select("anchor", "digest", "copies", F.posexplode("passages").alias("place", "passage"))
     again = passage.groupBy("passage").agg(F.sum("copies").alias("n")).where("n > 1").select("passage")
     counted = passage.join(again, "passage").groupBy("anchor", "digest").agg(F.array_sort(F.collect_list("place")).alias("firsts"))
-    repeats = merged.unionByName(counted.withColumn("lasts", F.col("firsts")))
+    # All that an anchor's only string holds is repeated wherever the string is.
+    alone = strings.where("n = 1").select("anchor", "digest", F.array(F.lit(0)).alias("firsts"), F.array((F.col("at.size") - LENGTH)).alias("lasts"))
+    repeats = merged.unionByName(counted.withColumn("lasts", F.col("firsts"))).unionByName(alone)
 
     spans = found.join(repeats, ["anchor", "digest"]).groupBy("doc").agg(F.collect_set(F.struct("start", "firsts", "lasts")).alias("spans"))
     kind = texts.schema["rest"].dataType.simpleString()
