@@ -10,9 +10,10 @@ anywhere, so long documents cost little more than one point a shingle.
 
 Registers are grouped into bands. Texts that agree in a band are candidates;
 each is verified by the exact Jaccard similarity of the shingle sets. First
-every candidate is compared with the first text of its band. Then texts of
-one band that are still apart are compared with each other. Verified pairs
-are united into groups, whose smallest id stands for them.
+every candidate is compared with the first text of its band. Texts of one band
+that are still apart are then compared where they share one of their rarest
+shingles, as all similar texts do. Verified pairs are united into groups, whose
+smallest id stands for them.
 
 Copies are found by digest first and handled as one text. Texts of fewer than
 five words are one shingle; null, empty and blank texts are copies of one
@@ -37,6 +38,8 @@ SIMILARITY = 0.8
 WORDS = 5
 BANDS = 26
 BAND_ROWS = 5
+#: 64-bit words in the parity of a text's shingles.
+PARITY = 8
 
 
 def shingles(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -110,11 +113,34 @@ def _sets(words: int):
         for batch in batches:
             for part in text_slices(batch, 1, 4 << 20):
                 starts, codes, _, _ = shingles(part.column(1), words)
-                yield pa.record_batch({"node": part.column(0), "codes": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(codes.view(np.int64)))})
+                # Every shingle turns one bit over, so sets differ in at least as many shingles as their parities do in bits.
+                parity, text = np.zeros(PARITY * part.num_rows, np.uint64), np.repeat(np.arange(part.num_rows), np.diff(starts))
+                np.bitwise_xor.at(parity, PARITY * text + (codes >> np.uint64(6)).astype(np.int64) % PARITY, np.uint64(1) << (codes & np.uint64(63)))
+                yield pa.record_batch({
+                    "node": part.column(0), "codes": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(codes.view(np.int64))),
+                    "parity": pa.FixedSizeListArray.from_arrays(pa.array(parity.view(np.int64)), PARITY).cast(pa.list_(pa.int64())),
+                })
 
     return run
 
 
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """The shingles by which similar texts must meet: (code, node, n, parity, component, left: shingles from this one on).
+
+    With all shingles in one order, two sets of that similarity share one of the
+    first ``n - similarity * n + 1`` of each. Rare shingles come first, so texts
+    that only have a common passage do not meet. Shingles of a single text
+    take up places, but need no row.
+    """
+    single = sets.select("node", "component", F.size("codes").alias("n"), "parity", F.explode("codes").alias("code"))
+    counts = single.groupBy("code").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = single.join(counts, "code").groupBy("node", "component", "n", "parity").agg(F.array_sort(F.collect_list(F.struct("texts", "code"))).alias("shared"))
+    # The small part keeps a product such as 0.8 * 35 from being rounded up past a whole number.
+    first = shared.select("node", "n", "parity", "component", F.size("shared").alias("size"), F.posexplode("shared").alias("place", "shingle"))
+    return first.select("shingle.code", "node", "n", "parity", "component", (F.col("size") - F.col("place")).alias("left")).where(
+        F.col("left") >= similarity * F.col("n") - 1e-6)
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY,
                     words: int = WORDS, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """Per document: (id, class_id: smallest id of its group, kept: whether it stands for the group)."""
@@ -134,7 +160,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = stars.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
 
     members = buckets.select("node").distinct().join(texts.select("node", "id"), "node")
-    sets = plain.join(members, "id").select("node", "text").mapInArrow(_sets(words), "node long, codes array<long>")
+    sets = plain.join(members, "id").select("node", "text").mapInArrow(_sets(words), "node long, codes array<long>, parity array<long>")
     sets = stage(spark, sets.dropDuplicates(["node"]), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -145,14 +171,19 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     links = stage(spark, verified(stars), "links")
     groups = components(links)
-    # Texts of one band that are still apart: compare them with each other.
-    placed = buckets.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
+    # Texts of one band that are still apart, besides its first one, which all were compared with.
+    placed = buckets.where(F.col("node") != F.col("first.node")).join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = stage(spark, placed.join(mixed.select("band"), "band"), "apart")
-    other = placed.select("band", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "component")))
-    apart = placed.join(other, "band").where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component")) & close(F.col("n"), F.col("other_n")))
-    apart = apart.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    groups = components(links.unionByName(verified(apart)))
+    apart = stage(spark, placed.join(mixed.select("band"), "band").select("node", "component").distinct(), "apart")
+    rare = stage(spark, _rarest(sets.join(apart, "node"), similarity), "rare")
+    other = rare.select("code", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "parity", "component", "left")))
+    # The first shingle that two texts share leaves room for all others that they must share.
+    both = (F.col("n") + F.col("other_n")) / (1 + similarity)
+    differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i])) for i in range(PARITY))
+    pairs = rare.join(other, "code").where((F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
+                                           & (F.least("left", "other_left") >= similarity * both - 1e-6) & (differ <= (1 - similarity) * both + 1e-6))
+    pairs = pairs.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+    groups = components(links.unionByName(verified(pairs)))
 
     classes = texts.select("digest", "n", "node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = classes.join(classes.groupBy("component").agg(F.min("id").alias("class_id")), "component").select("digest", "n", "class_id")
