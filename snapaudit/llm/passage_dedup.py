@@ -15,8 +15,10 @@ suffixes in one place:
    never parts is an interval of equal passages.
 3. Repeated passages are laid back on every text that holds the string.
 
-An anchor with very many different strings is not brought to one task: the
-digests of its single passages are counted instead, which spreads over tasks.
+An anchor with very many different strings is not brought to one task: digests
+are counted instead, which spreads over tasks. Neighbouring passages form blocks
+that are aligned to the anchor. All passages of a block that occurs twice are
+repeated; only those of other blocks are looked up one by one.
 
 Texts are UTF-8 bytes; null is empty, and texts shorter than a passage stay
 whole. Matches never cross texts. Rows that are equal in id and text are
@@ -43,6 +45,8 @@ SYMBOL = 40
 SHARD_STRINGS = 256
 #: An anchor with more different strings than this is settled by counting digests.
 MANY_STRINGS = 1000
+#: Passages in a block of such an anchor.
+BLOCK = 16
 #: Bytes of strings that are merged in one call, about.
 GROUP_BYTES = 1 << 18
 
@@ -165,8 +169,20 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    "anchor": pa.array(anchor), "digest": pa.array(digest)})
 
 
+def _blocks(hashes: SubstringHashes, begin: int, end: int, anchor: int) -> list[dict]:
+    """Blocks of the passages between two places: where they start from ``begin``, and digests of them and of their passages."""
+    last = end - LENGTH
+    inside = np.arange(last, begin + LENGTH - GRAM + 1)  # the anchor lies in every passage
+    middle = inside[np.argmax(hashes(inside, inside + GRAM).view(np.int64) == anchor)]
+    first = np.unique(np.r_[begin, np.arange(begin + (middle - begin) % BLOCK, last + 1, BLOCK)])
+    after = np.r_[first[1:], last + 1]
+    at = np.arange(begin, last + 1)
+    passages = np.split(hashes(at, at + LENGTH).view(np.int64), first[1:] - begin)
+    return [{"place": f, "block": b, "passages": p} for f, b, p in zip((first - begin).tolist(), hashes(first, after - 1 + LENGTH).view(np.int64).tolist(), passages)]
+
+
 def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each wanted run of a text; for anchors with many strings, digests of single passages instead."""
+    """The bytes of each wanted run of a text; for anchors with many strings, digests of its blocks and their passages instead."""
     for batch in batches:
         for part in text_slices(batch, 0, 4 << 20):
             out = []
@@ -175,12 +191,11 @@ def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for w in wanted:
                     a, b = w["start"], w["start"] + w["size"]
                     if w["many"]:
-                        at = np.arange(a, b - LENGTH + 1)
-                        out.append((w["anchor"], w["digest"], w["copies"], None, hashes(at, at + LENGTH).view(np.int64)))
+                        out.append((w["anchor"], w["digest"], w["copies"], None, _blocks(hashes, a, b, w["anchor"])))
                     else:
                         out.append((w["anchor"], w["digest"], w["copies"], text[a:b], None))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)], ["anchor", "digest", "copies", "string", "passages"])
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.struct({"place": pa.int32(), "block": pa.int64(), "passages": pa.list_(pa.int64())}))]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 5, kinds)], ["anchor", "digest", "copies", "string", "blocks"])
 
 
 def _merge_bucket(table: pa.Table) -> pa.Table:
@@ -194,6 +209,18 @@ def _merge_bucket(table: pa.Table) -> pa.Table:
     })
 
 
+def _count_blocks(blocks: DataFrame) -> DataFrame:
+    """Repeated passages of strings that are given as blocks, like those of ``_merge_bucket``."""
+    known = stage(blocks.sparkSession, blocks.groupBy("block").agg(F.sum("copies").alias("n"), F.any_value("passages").alias("passages")), "blocks")
+    again = known.select("n", F.explode("passages").alias("passage")).groupBy("passage").agg(F.sum("n").alias("n")).where("n > 1").select("passage")
+    parts = known.where("n = 1").select("block", F.posexplode("passages").alias("at", "passage")).join(again, "passage")
+    parts = parts.groupBy("block").agg(F.collect_list("at").alias("firsts")).withColumn("lasts", F.col("firsts"))
+    whole = known.where("n > 1").select("block", F.array(F.lit(0)).alias("firsts"), F.array(F.size("passages") - 1).alias("lasts"))
+    found = blocks.select("anchor", "digest", "place", "block").join(parts.unionByName(whole), "block")
+    moved = lambda name: F.flatten(F.collect_list(F.transform(name, lambda at: at + F.col("place")))).alias(name)
+    return found.groupBy("anchor", "digest").agg(moved("firsts"), moved("lasts"))
+
+
 def _remove(as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,18 +261,16 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     wanted = strings.where("n > 1").groupBy("at.doc").agg(F.collect_list(F.struct("anchor", "digest", "copies", "at.start", "at.size", "many")).alias("wanted"))
     # Rows that are equal in id and text would each yield the same strings.
     cut = texts.select("doc", "text").join(wanted, "doc").dropDuplicates(["doc"]).select("text", "wanted").mapInArrow(
-        _cut_strings, "anchor long, digest long, copies long, string binary, passages array<long>")
+        _cut_strings, "anchor long, digest long, copies long, string binary, blocks array<struct<place:int,block:long,passages:array<long>>>")
     cut = stage(spark, cut, "strings")
 
     result = "anchor long, digest long, firsts array<int>, lasts array<int>"
     groups = 1 + (strings.where("n > 1").agg(F.sum("at.size")).first()[0] or 0) // GROUP_BYTES
     merged = cut.where("string IS NOT NULL").groupBy(F.pmod("anchor", F.lit(groups))).applyInArrow(_merge_bucket, result)
-    passage = cut.where("string IS NULL").select("anchor", "digest", "copies", F.posexplode("passages").alias("place", "passage"))
-    again = passage.groupBy("passage").agg(F.sum("copies").alias("n")).where("n > 1").select("passage")
-    counted = passage.join(again, "passage").groupBy("anchor", "digest").agg(F.array_sort(F.collect_list("place")).alias("firsts"))
+    counted = _count_blocks(cut.where("string IS NULL").select("anchor", "digest", "copies", F.inline("blocks")))
     # All that an anchor's only string holds is repeated wherever the string is.
     alone = strings.where("n = 1").select("anchor", "digest", F.array(F.lit(0)).alias("firsts"), F.array((F.col("at.size") - LENGTH)).alias("lasts"))
-    repeats = merged.unionByName(counted.withColumn("lasts", F.col("firsts"))).unionByName(alone)
+    repeats = merged.unionByName(counted).unionByName(alone)
 
     spans = found.join(repeats, ["anchor", "digest"]).groupBy("doc").agg(F.collect_set(F.struct("start", "firsts", "lasts")).alias("spans"))
     kind = texts.schema["rest"].dataType.simpleString()
