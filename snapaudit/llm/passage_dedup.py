@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -221,23 +222,33 @@ def _count_blocks(blocks: DataFrame) -> DataFrame:
     return found.groupBy("anchor", "digest").agg(moved("firsts"), moved("lasts"))
 
 
+def _covered(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Which bytes of the joined texts lie in a repeated passage."""
+    start, firsts, lasts = spans.flatten().flatten()
+    text = np.repeat(bounds[:-1], pc.fill_null(pc.list_value_length(spans), 0))
+    edge = np.zeros(bounds[-1] + 1, np.int32)
+    for places, change, beyond in ((firsts, 1, 0), (lasts, -1, LENGTH)):
+        at = np.repeat(text + start.to_numpy() + beyond, pc.list_value_length(places)) + places.flatten().to_numpy()
+        np.add.at(edge, at, np.int32(change))
+    return np.cumsum(edge[:-1], dtype=np.int32) > 0
+
+
 def _remove(as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, 8 << 20):
-                kept, removed, counts = [], [], []
-                for text, spans in zip(_encoded(part.column(1)), part.column(2).to_pylist()):
-                    edge = np.zeros(len(text) + 1, np.int32)
-                    for s in spans or ():
-                        np.add.at(edge, np.array(s["firsts"]) + s["start"], 1)
-                        np.subtract.at(edge, np.array(s["lasts"]) + s["start"] + LENGTH, 1)
-                    gone = np.cumsum(edge[:-1]) > 0
-                    left = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                    kept.append(left.decode("utf-8", "ignore") if as_text else left)
-                    removed.append(int(gone.sum()))
-                    counts.append(len(spans_of(gone)[0]))
-                yield pa.record_batch({"rest": part.column(0), "kept": pa.array(kept, pa.string() if as_text else pa.binary()),
-                                       "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(counts, pa.int64())})
+            for part in text_slices(batch, 1, 4 << 20):
+                data, bounds = _joined(_encoded(part.column(1)))
+                gone = _covered(part.column(2), bounds)
+                begins = gone.copy()
+                begins[1:] &= ~gone[:-1]
+                edges = bounds[:-1][bounds[:-1] < len(data)]
+                begins[edges] = gone[edges]  # a run ends with its text
+                removed, counts = (np.r_[0, np.cumsum(x)][bounds] for x in (gone, begins))
+                left, cut = data[~gone].tobytes(), (bounds - removed).tolist()
+                kept = [left[a:b] for a, b in zip(cut, cut[1:])]
+                yield pa.record_batch({
+                    "rest": part.column(0), "kept": pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary()),
+                    "n_removed": pa.array(np.diff(removed), pa.int64()), "n_spans": pa.array(np.diff(counts), pa.int64())})
 
     return run
 

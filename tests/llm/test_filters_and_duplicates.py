@@ -104,9 +104,9 @@ def test_repeated_passages(spark, odd_docs, empty_docs, monkeypatch, many):
         for i in range(len(data) - size + 1):
             if counts[data[i:i + size]] > 1:
                 gone[i:i + size] = True
-        want[doc] = np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum())
+        want[doc] = np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), int((np.diff(np.r_[0, gone.astype(int)]) > 0).sum())
     found = passage_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: (bytes(r.kept), r.n_removed) for r in found} == want
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == want
     assert passage_dedup.remove_repeats(odd_docs.drop("kept")).count() == odd_docs.count() and passage_dedup.remove_repeats(empty_docs).count() == 0
 
 
