@@ -10,7 +10,11 @@ BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
-@lru_cache(4)
+#: Powers are kept for one length at a time; all data up to this length share them.
+LEAST_POWERS = 1 << 21
+
+
+@lru_cache(2)
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[:1] = 1
@@ -28,7 +32,7 @@ class SubstringHashes:
     """Equal substrings of any two texts have equal hashes."""
 
     def __init__(self, data: np.ndarray, base: int = BASE):
-        n = 1 << (len(data) + 1).bit_length()
+        n = max(LEAST_POWERS, 1 << (len(data) + 1).bit_length())
         self.sums = np.zeros(len(data) + 1, np.uint64)
         # Bytes are spread first, so that runs of small values do not cancel out.
         np.cumsum(mix(np.arange(1, 257, dtype=np.uint64))[data] * _powers(base, n)[:len(data)], out=self.sums[1:])

@@ -119,7 +119,7 @@ def pack(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, packer, sequence, arrow = PieceEncoder(tokenizer), Packer(size, open_windows), TaskContext.get().partitionId() << 32, None
-        for batch in (part for whole in batches for part in text_slices(whole, 1, 16 << 20)):
+        for batch in (part for whole in batches for part in text_slices(whole, 1, 8 << 20)):
             starts, ids = encoder(batch.column(1))
             windows, arrow = [], batch.schema.field(0).type
             for doc, a, b in zip(batch.column(0).to_pylist(), starts, starts[1:]):

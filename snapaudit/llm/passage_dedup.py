@@ -164,7 +164,7 @@ def _encoded(texts: pa.Array) -> list[bytes]:
 
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in text_slices(batch, 1, 2 << 20):
+        for part in text_slices(batch, 1):
             text, start, size, anchor, digest = runs(_encoded(part.column(1)))
             yield pa.record_batch({"doc": part.column(0).take(pa.array(text)), "start": pa.array(start, pa.int32()), "size": pa.array(size, pa.int32()),
                                    "anchor": pa.array(anchor), "digest": pa.array(digest)})
@@ -185,7 +185,7 @@ def _blocks(hashes: SubstringHashes, begin: int, end: int, anchor: int) -> list[
 def _cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of each wanted run of a text; for anchors with many strings, digests of its blocks and their passages instead."""
     for batch in batches:
-        for part in text_slices(batch, 0, 4 << 20):
+        for part in text_slices(batch, 0):
             out = []
             for text, wanted in zip(_encoded(part.column(0)), part.column(1).to_pylist()):
                 hashes = SubstringHashes(np.frombuffer(text, np.uint8)) if any(w["many"] for w in wanted) else None
@@ -236,7 +236,7 @@ def _covered(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
 def _remove(as_text: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, 1, 4 << 20):
+            for part in text_slices(batch, 1):
                 data, bounds = _joined(_encoded(part.column(1)))
                 gone = _covered(part.column(2), bounds)
                 begins = gone.copy()

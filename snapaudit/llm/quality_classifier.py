@@ -141,7 +141,7 @@ def score(docs: DataFrame, model: np.ndarray, text_column: str = "text", name: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value.astype(np.float64)
         for batch in batches:
-            for part in text_slices(batch, text, 2 << 20):
+            for part in text_slices(batch, text):
                 starts, buckets = features(part.column(text))
                 total = np.concatenate([[0.0], np.cumsum(weights[buckets])])
                 mean = np.diff(total[starts]) / np.maximum(1, np.diff(starts))
