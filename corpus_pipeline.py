@@ -21,6 +21,16 @@ from snapaudit.llm import packing, passage_dedup, quality_classifier, quality_ru
 from snapaudit.llm.pieces import tokenizer_path
 from snapaudit.session import stage
 
+#: Documents that travel to a Python worker at a time. Both sides hold them whole, and texts can be long.
+BATCH_ROWS = 2000
+
+
+def _short_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to BATCH_ROWS; a smaller one stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
+
 
 def _neutral(docs: DataFrame) -> tuple[DataFrame, str, str]:
     """``docs`` with numbered column names, and the names that stand for doc_id and text."""
@@ -30,6 +40,7 @@ def _neutral(docs: DataFrame) -> tuple[DataFrame, str, str]:
 
 def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the repetition rules."""
+    _short_batches(spark)
     plain, doc, text = _neutral(docs)
     kept = quality_rules.measure(plain, doc, text, keep=tuple(plain.columns)).where("__kept")
     return kept.select(plain.columns).toDF(*docs.columns)
@@ -37,6 +48,7 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, trained on the labelled ones among them, finds good."""
+    _short_batches(spark)
     model = quality_classifier.fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     plain, _, text = _neutral(docs)
     kept = quality_classifier.score(plain, model, text).where(F.col("score") >= quality_classifier.KEEP_SCORE)
@@ -45,12 +57,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
+    _short_batches(spark)
     plain, doc, text = _neutral(docs)
     return text_dedup.one_of_each(plain, doc, text).select(plain.columns).toDF(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that they share with others; n_chars follows the text."""
+    _short_batches(spark)
     plain, doc, text = _neutral(docs)
     kept = passage_dedup.remove_repeats(plain, doc, text, as_text=True)
     cut = kept.withColumnRenamed("kept", text).select(plain.columns).toDF(*docs.columns)
@@ -59,6 +73,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in windows of fixed length, one row per piece."""
+    _short_batches(spark)
     return packing.pack(docs, tokenizer_path())
 
 
