@@ -1,12 +1,15 @@
 """Near-duplicate embeddings, by passes over sorted projections.
 
-Each pass signs every vector with the concatenated sides of random planes on
-which it lies, orders the vectors by signature, and compares each with a
-bounded window of neighbours. Pairs that reach the cosine join their vectors;
+Equal vectors are first brought to one, so that copies take no places from
+others. Each pass signs every vector with the concatenated sides of random
+planes on which it lies, orders the vectors by signature, and compares each
+with a bounded window of neighbours. The order is cut into stretches for the
+tasks; each also gets the last window of the stretch before it, so no
+neighbours are missed at a cut. Pairs that reach the cosine join their vectors;
 passes are united into components. A component may be larger than a window,
 so direct links are then counted inside it: vectors close enough to the
 component's first vector are linked for certain, and the rest of a component
-that is too wide for that is compared block by block.
+that is too wide for that is compared block by block. Copies count as links.
 
 Vectors that are null, zero, or hold null or non-finite components link with
 nothing; nor do vectors of different lengths. Copies link with each other.
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 
 from snapaudit.llm.ragged import local_components
 from snapaudit.operators.components import components
+from snapaudit.operators.keys import number_within
 from snapaudit.session import stage
 
 COSINE = 0.9
@@ -53,19 +57,19 @@ def _signed(passes: int):
                 for number in range(passes):
                     planes = np.random.default_rng((number, int(size))).standard_normal((int(size), 63))
                     signature = (unit @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), number), pa.int32()), pa.array(signature), *part.columns],
-                                                     ["pass", "signature", *part.schema.names])
+                    yield pa.record_batch({"pass": pa.array(np.full(len(part), number), pa.int32()), "size": part["size"],
+                                           "signature": pa.array(signature), "node": part["node"]})
 
     return run
 
 
 def _linked(cosine: float, window: int):
-    """(a, b) for vectors joined by links within ``window`` places of each other in a sorted partition."""
+    """(a, b) for vectors joined by links within ``window`` places of each other in a sorted stretch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
-            kinds = np.stack([batch["pass"].to_numpy(), batch["size"].to_numpy()])
+            kinds = np.stack([batch[name].to_numpy() for name in ("pass", "size", "stretch")])
             edges = np.r_[0, np.flatnonzero((kinds[:, 1:] != kinds[:, :-1]).any(0)) + 1, batch.num_rows]
             for first, last in zip(edges, edges[1:]):
                 part, kind = batch.slice(first, last - first), tuple(kinds[:, first])
@@ -87,18 +91,19 @@ def _linked(cosine: float, window: int):
 
 
 def _compare(cosine: float):
-    """Links of each vector of two blocks of one component with the other block, or within a single block."""
+    """Links of each vector of two blocks of one component with the other block, or within a single block; its own copies aside."""
 
     def run(table: pa.Table) -> pa.Table:
-        nodes, own, other = table["node"].to_numpy(), table["own"].to_numpy(), table["other"].to_numpy()
+        nodes, copies, own, other = (table[name].to_numpy() for name in ("node", "copies", "own", "other"))
         unit = _unit(table["v"].combine_chunks())
         left, right = own <= other, own >= other
         links = unit[left] @ unit[right].T >= cosine
         if (own == other).all():
-            counts, nodes = links.sum(1) - links.diagonal(), nodes
+            np.fill_diagonal(links, False)
+            counts = links @ copies
         else:
-            counts, nodes = np.r_[links.sum(1), links.sum(0)], np.r_[nodes[left], nodes[right]]
-        return pa.table({"node": nodes, "n": counts.astype(np.int64)})
+            counts, nodes = np.r_[links @ copies[right], copies[left] @ links], np.r_[nodes[left], nodes[right]]
+        return pa.table({"node": nodes, "n": counts})
 
     return run
 
@@ -110,10 +115,16 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     sound = F.coalesce(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v")).withColumn("node", F.monotonically_increasing_id())
     rows = stage(spark, rows.withColumn("sound", sound), "vectors")
-    nodes = rows.where("sound").select("node", F.size("v").alias("size"), "v")
-
-    signed = nodes.mapInArrow(_signed(passes), "pass int, signature long, node long, size int, v array<double>")
-    ordered = signed.repartitionByRange("pass", "size", "signature").sortWithinPartitions("pass", "size", "signature", "node")
+    nodes = rows.where("sound").groupBy("v").agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    nodes = stage(spark, nodes.withColumn("size", F.size("v")), "vectors")
+
+    signed = nodes.select("node", "size", "v").mapInArrow(_signed(passes), "pass int, size int, signature long, node long")
+    placed = number_within(signed, ["pass", "size"], [F.col("signature"), F.col("node")], "place")
+    length = 32 * window
+    stretch = F.floor(F.col("place") / length)
+    stretches = F.when(F.col("place") % length >= length - window, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))
+    ordered = placed.select("pass", "size", "place", "node", F.explode(stretches).alias("stretch")).join(nodes.select("node", "v"), "node")
+    ordered = ordered.repartition("pass", "size", "stretch").sortWithinPartitions("pass", "size", "stretch", "place")
     member = stage(spark, components(ordered.mapInArrow(_linked(cosine, window), "a long, b long")), "members")
 
     # Angle of each member to its component's first vector. Two members are no further apart than both angles together.
@@ -121,21 +132,22 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     heads = nodes.join(member.where("node = component"), "node").select("component", F.col("v").alias("head"))
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0.0), lambda s, z: s + z)
     angle = F.acos(F.least(F.lit(1.0), dot("v", "head") / F.sqrt(dot("v", "v")) / F.sqrt(dot("head", "head"))))
-    inner = stage(spark, inner.join(heads, "component").select("component", "node", "v", angle.alias("angle")), "members")
-    sizes = inner.join(rows.select("node", "id"), "node").groupBy("component").agg(
-        F.count("*").alias("size"), F.max("angle").alias("widest"), F.min("id").alias("component_id"))
+    inner = stage(spark, inner.join(heads, "component").select("component", "node", "v", "copies", "first_id", angle.alias("angle")), "members")
+    sizes = inner.groupBy("component").agg(
+        F.count("*").alias("size"), F.sum("copies").alias("total"), F.max("angle").alias("widest"), F.min("first_id").alias("component_id"))
     sizes = stage(spark, sizes.withColumn("tight", 2 * F.col("widest") < F.acos(F.lit(cosine)) - 1e-6), "components")
 
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     wide = inner.join(sizes.where("NOT tight"), "component").withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    wide = wide.select("component", "node", "v", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    wide = wide.select("component", "node", "v", "copies", "own", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     counted = wide.groupBy("component", F.least("own", "other"), F.greatest("own", "other")).applyInArrow(_compare(cosine), "node long, n long")
     counted = counted.groupBy("node").agg(F.sum("n").alias("n"))
 
-    found = inner.select("component", "node").join(sizes, "component").join(counted, "node", "left").select(
-        "node", "component_id", F.when(F.col("tight"), F.col("size") - 1).otherwise(F.col("n")).alias("n_links"))
+    links = F.when(F.col("tight"), F.col("total")).otherwise(F.coalesce("n", F.lit(0)) + F.col("copies")) - 1
+    found = nodes.join(member, "node", "left").join(sizes.drop("size"), "component", "left").join(counted, "node", "left").select(
+        "v", links.alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id"))
     component = F.coalesce("component_id", "id")
-    return rows.select("node", "id").join(found, "node", "left").select(
+    return rows.select("id", "v").join(found, "v", "left").select(
         F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
 

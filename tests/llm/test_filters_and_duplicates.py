@@ -124,6 +124,35 @@ def test_vector_links(spark, monkeypatch, block):
     assert [(r.n_links, r.component_id) for r in got] == [(int(n) - 1, int(c)) for n, c in zip(near.sum(1), label)] + [(0, len(rows) + i) for i in range(len(odd))]
 
 
+def test_vector_copies_take_no_places(spark):
+    """Pairs are found though each vector has more copies than a window has places."""
+    rng = np.random.default_rng(7)
+    base = rng.normal(0, 1, (200, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([base, base + rng.normal(0, 0.38, base.shape)]))]
+    unit = np.array([v for _, v in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    label = vector_dedup.local_components(len(rows), *np.nonzero(near))
+    copies = spark.createDataFrame(rows, "n long, embedding array<double>").crossJoin(spark.range(70)).selectExpr("n + 400 * id AS vec_id", "embedding")
+    got = vector_dedup.link_vectors(copies, passes=8, window=64).collect()
+    assert len(got) == 28_000 and near.sum() > 500
+    assert all((r.n_links, r.component_id) == (70 * near[r.vec_id % 400].sum() - 1, label[r.vec_id % 400]) for r in got)
+
+
+def test_vectors_meet_across_partitions(spark):
+    """With one pass and a window of one place, a single missed pair of neighbours would split the group."""
+    rng = np.random.default_rng(8)
+    rows = [(i, (1 + rng.normal(0, 0.05, 16)).tolist()) for i in range(300)]
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        got = vector_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), passes=1, window=1).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {(r.n_links, r.component_id) for r in got} == {(299, 0)}
+
+
 def test_pipeline_stages_take_odd_rows(spark, odd_docs, empty_docs, tmp_path):
     spark.createDataFrame([(0, 1), (None, 0), (4, None)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
     for docs in (odd_docs, empty_docs):
