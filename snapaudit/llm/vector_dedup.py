@@ -5,9 +5,11 @@ others. Each pass signs every vector with the concatenated sides of random
 planes on which it lies, orders the vectors by signature, and compares each
 with a bounded window of neighbours. The order is cut into stretches for the
 tasks; each also gets the last window of the stretch before it, so no
-neighbours are missed at a cut. Pairs that reach the cosine join their vectors;
-passes are united into components. A component may be larger than a window,
-so direct links are then counted inside it: vectors close enough to the
+neighbours are missed at a cut. The more vectors there are, the more of them
+come between two similar ones, so the number of passes grows with the table.
+
+Pairs that reach the cosine join their vectors; passes are united into
+components. A component may be larger than a window, so direct links are then counted inside it: vectors close enough to the
 component's first vector are linked for certain, and the rest of a component
 that is too wide for that is compared block by block. Copies count as links.
 
@@ -18,6 +20,7 @@ Repeated ids keep a row each. Further columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,12 +34,24 @@ from snapaudit.operators.keys import number_within
 from snapaudit.session import stage
 
 COSINE = 0.9
-PASSES = 12
 WINDOW = 128
+#: Share of isolated pairs at the least cosine that should meet in some pass, and passes that any table gets.
+RECALL = 0.99
+LEAST_PASSES = 12
 #: Vectors in one block where a wide component is compared in full.
 BLOCK = 1024
 
 
+def passes_for(count: int, cosine: float = COSINE, window: int = WINDOW) -> int:
+    """Passes in which a pair at ``cosine`` among ``count`` scattered vectors meets with probability RECALL.
+
+    The two share a window if no plane parts them before the order is divided down to a window's size.
+    """
+    together = 1 - math.acos(cosine) / math.pi
+    missed = 1 - together ** math.log2(max(count / window, 2))
+    return max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log(missed))) if missed else LEAST_PASSES
+
+
 def _unit(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
     rows = vectors.values.to_numpy(zero_copy_only=False)[vectors.offsets[0].as_py():vectors.offsets[-1].as_py()]
@@ -109,8 +124,8 @@ def _compare(cosine: float):
 
 
 def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", cosine: float = COSINE,
-                 passes: int = PASSES, window: int = WINDOW) -> DataFrame:
-    """Per vector: (id, n_links, component_id, kept)."""
+                 passes: int | None = None, window: int = WINDOW) -> DataFrame:
+    """Per vector: (id, n_links, component_id, kept). The number of passes follows that of distinct vectors, if not given."""
     spark, v = vectors.sparkSession, F.col("v")
     sound = F.coalesce(F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0), F.lit(False))
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v")).withColumn("node", F.monotonically_increasing_id())
@@ -118,6 +133,7 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     nodes = rows.where("sound").groupBy("v").agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
     nodes = stage(spark, nodes.withColumn("size", F.size("v")), "vectors")
 
+    passes = passes or passes_for(nodes.count(), cosine, window)
     signed = nodes.select("node", "size", "v").mapInArrow(_signed(passes), "pass int, size int, signature long, node long")
     placed = number_within(signed, ["pass", "size"], [F.col("signature"), F.col("node")], "place")
     length = 32 * window

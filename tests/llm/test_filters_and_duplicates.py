@@ -139,6 +139,20 @@ def test_vector_copies_take_no_places(spark):
     assert all((r.n_links, r.component_id) == (70 * near[r.vec_id % 400].sum() - 1, label[r.vec_id % 400]) for r in got)
 
 
+def test_vector_passes_follow_the_table(spark):
+    """Pairs just above the least cosine are still found where a window is a small part of the table."""
+    rng = np.random.default_rng(9)
+    unit = rng.normal(0, 1, (4000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    aside = rng.normal(0, 1, (1000, 64))
+    aside -= (aside * unit[:1000]).sum(1, keepdims=True) * unit[:1000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = np.concatenate([unit, 0.905 * unit[:1000] + (1 - 0.905 ** 2) ** 0.5 * aside]).tolist()
+    got = vector_dedup.link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), window=2)
+    assert got.where("n_links = 1").count() >= 2 * 975
+    assert [vector_dedup.passes_for(n) for n in (0, 20_000, 200_000, 1_000_000)] == [12, 12, 22, 32]
+
+
 def test_vectors_meet_across_partitions(spark):
     """With one pass and a window of one place, a single missed pair of neighbours would split the group."""
     rng = np.random.default_rng(8)
