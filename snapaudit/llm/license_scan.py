@@ -31,6 +31,7 @@ SPELLINGS = [
     ("https", "http"),
 ]
 COPYRIGHT = r"^\W*(?:copyright\b|\(c\)|©)"
+END = "END OF TERMS AND CONDITIONS"
 FIRST_WORDS = r"[\p{L}\p{N}]+(?:[^\p{L}\p{N}]+[\p{L}\p{N}]+)?"
 
 
@@ -51,9 +52,11 @@ def first_word(line: Column) -> Column:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """(canonical text, license) of the licences and notices that ship with this module."""
     folder = Path(__file__).with_name("license_texts")
-    rows = [(p.stem, p.read_text("utf-8")) for p in sorted(folder.glob("*.txt"))]
-    # A licence is often given without its title line.
+    # A file's name is the licence, and after "_" the variant of its text.
+    rows = [(p.stem.split("_")[0], p.read_text("utf-8").strip()) for p in sorted(folder.glob("*.txt"))]
+    # A licence is often given without its title line, or without the advice on its use that follows the terms.
     rows += [(name, text.split("\n", 1)[1]) for name, text in rows]
+    rows += [(name, text[:text.index(END) + len(END)]) for name, text in rows if END in text]
     rows += [tuple(line.split("\t")) for line in (folder / "notices.tsv").read_text("utf-8").splitlines()]
     texts = spark.createDataFrame(rows, "license string, text string")
     return texts.select(canonical(F.col("text")).alias("text"), "license").distinct()

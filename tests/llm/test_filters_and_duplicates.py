@@ -64,6 +64,20 @@ def test_licences(spark, odd_docs, empty_docs):
     assert license_scan.scan(odd_docs, known).where("n_notice_lines = 0").count() == odd_docs.count() and license_scan.scan(empty_docs, known).count() == 0
 
 
+def license_texts():
+    """Licence and text of every file that ships with the scan."""
+    return [(p.stem.split("_")[0], p.read_text("utf-8")) for p in sorted(license_scan.Path(license_scan.__file__).with_name("license_texts").glob("*.txt"))]
+
+
+def test_whole_licences(spark):
+    """Every common licence is found as a whole text, also without the advice that follows its terms."""
+    texts = license_texts()
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {name for name, _ in texts}
+    rows = [(f"{i} {name}", part) for i, (name, text) in enumerate(texts) for part in {text, text.split("     APPENDIX:")[0], text.split("How to Apply These Terms")[0].rstrip()}]
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id string, text string"), license_scan.known_licenses(spark)).collect()
+    assert [r for r in got if r.whole_text != r.doc_id.split()[1]] == []
+
+
 def test_near_duplicate_groups(spark, odd_docs, empty_docs):
     rng = np.random.default_rng(4)
     texts = []
