@@ -1,7 +1,7 @@
 """Licences found by the digest of their canonical text.
 
 Known licences and notices, and the texts to scan, are brought to one form:
-lower case, without copyright lines, with one spelling for equivalent words,
+lower case, without copyright notices, with one spelling for equivalent words,
 and with a single space for everything that is no letter or digit. Equal
 digests then mean equal texts. A document is looked up as a whole and line by
 line, since a notice is usually one line of a longer text.
@@ -30,23 +30,36 @@ SPELLINGS = [
     ("share[- ]?alike", "sharealike"),
     ("https", "http"),
 ]
-COPYRIGHT = r"^\W*(?:copyright\b|\(c\)|©)"
+#: A line that is a copyright notice by itself: with a sign, a year or a placeholder. Other lines may begin so by the way a sentence is wrapped.
+NOTICE = r"^[^\p{L}\p{N}]*(?:copyright[\s:,]*(?:(?:\(c\)|©)(?!\s*_)|\d{4}\b|[<\[{])|©|\(c\)\s*(?:copyright\b|\d{4}\b|[<\[{]))"
+#: A line that is one if it opens a paragraph or follows another notice, and does not go on like a term or its definition.
+COPYRIGHT = (r"^[^\p{L}\p{N}]*(?:copyright\b(?!\W*(?:holder|owner|notice|licen[cs]e|law|and\b|or\b|also\b|means\b))"
+             r"|all rights reserved[^\p{L}\p{N}]*$)")
 END = "END OF TERMS AND CONDITIONS"
 FIRST_WORDS = r"[\p{L}\p{N}]+(?:[^\p{L}\p{N}]+[\p{L}\p{N}]+)?"
 
 
-def canonical(text: Column) -> Column:
-    """The form in which licence texts are compared."""
-    lines = F.filter(F.split(F.lower(text), "\n"), lambda line: ~line.rlike(COPYRIGHT))
-    text = F.trim(F.regexp_replace(F.array_join(lines, " "), F.lit(r"[^\p{L}\p{N}]+"), F.lit(" ")))
+def _plain(text: Column) -> Column:
+    """Lower-case text in one spelling, with a single space for all that is no letter or digit."""
+    text = F.trim(F.regexp_replace(text, F.lit(r"[^\p{L}\p{N}]+"), F.lit(" ")))
     for pattern, spelling in SPELLINGS:
         text = F.regexp_replace(text, F.lit(pattern), F.lit(spelling))
     return text
 
 
+def canonical(text: Column) -> Column:
+    """The form in which licence texts are compared."""
+    lines = F.split(F.lower(text), "\n")
+    opens = lambda before: ~before.rlike(r"[\p{L}\p{N}_]") | before.rlike(f"{NOTICE}|{COPYRIGHT}")
+    notice = lambda line, before: line.rlike(NOTICE) | (line.rlike(COPYRIGHT) & opens(before))
+    # Nulls are left out when the lines are joined.
+    kept = F.zip_with(lines, F.concat(F.array(F.lit("")), lines), lambda line, before: F.when(~notice(line, before), line))
+    return _plain(F.array_join(kept, " "))
+
+
 def first_word(line: Column) -> Column:
     """First canonical word of a line, read from its first two words."""
-    return F.substring_index(canonical(F.regexp_extract(line, FIRST_WORDS, 0)), " ", 1)
+    return F.substring_index(_plain(F.lower(F.regexp_extract(line, FIRST_WORDS, 0))), " ", 1)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -69,7 +82,7 @@ def scan(docs: DataFrame, licenses: DataFrame, id_column: str = "doc_id", text_c
     known = licenses.select(F.sha2("text", 256).alias("digest"), "license")
     begins = lambda line: first_word(line).isin(starts)
     text, lines = F.col(text_column), F.split(text_column, "\n")
-    opening = F.get(F.filter(lines, lambda line: line.rlike(r"[\p{L}\p{N}]") & ~F.lower(line).rlike(COPYRIGHT)), F.lit(0))
+    opening = F.get(F.filter(lines, lambda line: line.rlike(r"[\p{L}\p{N}]") & ~F.lower(line).rlike(f"{NOTICE}|{COPYRIGHT}")), F.lit(0))
     whole = F.when(begins(opening), F.array(F.struct(F.lit(True).alias("whole"), text.alias("part")))).otherwise(F.array())
     single = F.transform(F.filter(lines, begins), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part")))
     parts = docs.select(F.col(id_column).alias("id"), F.explode(F.concat(whole, single)).alias("p"))

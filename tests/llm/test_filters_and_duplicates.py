@@ -1,5 +1,7 @@
 """Quality filters, licence scan and deduplication against brute force, on rows made up here."""
 
+import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -78,6 +80,27 @@ def test_whole_licences(spark):
     assert [r for r in got if r.whole_text != r.doc_id.split()[1]] == []
 
 
+def test_licences_wrapped_at_any_width(spark):
+    """A line of a wrapped sentence that begins with "copyright" is text; a notice is none, with or without a year."""
+    rows = []
+    for i, (name, text) in enumerate(license_texts()):
+        parts = [""]
+        for line in text.split(license_scan.END)[0].splitlines():
+            if not line.strip() or re.match(r"\W*(copyright( \(c\)| \[)|all rights reserved)", line, re.I):
+                parts += [line, ""]
+            else:
+                parts[-1] += f"{line.strip()} "
+        end = "\n" + license_scan.END if license_scan.END in text else ""
+        for width in (30, 50, 60, 65, 70, 72, 75, 79, 80, 100, 10 ** 6):
+            rows.append((f"{i} {name} {width}", "\n".join(
+                textwrap.fill(p, width, break_on_hyphens=False, break_long_words=False) if k % 2 == 0 else p for k, p in enumerate(parts)) + end))
+    isc = dict(license_texts())["ISC"]
+    rows += [(f"{n} ISC", isc.replace("Copyright (c) <year> <owner>", notice)) for n, notice in enumerate((
+        "Copyright The Authors\nAll rights reserved.", "(c) 2020 Someone\nAll rights reserved.", "Copyright 2019, 2020 A\nCopyright B", "© A"))]
+    got = license_scan.scan(spark.createDataFrame(rows, "doc_id string, text string"), license_scan.known_licenses(spark)).collect()
+    assert " ".join(r.doc_id for r in got if r.whole_text != r.doc_id.split()[1]) == ""
+
+
 def test_near_duplicate_groups(spark, odd_docs, empty_docs):
     rng = np.random.default_rng(4)
     texts = []
