@@ -28,10 +28,12 @@ MIN_WORDS = 50
 MAX_WINDOW_SHARE = 0.5
 #: Passages of at least so many words count as long repeats.
 LONG_REPEAT = 8
-#: A document fails if long repeats cover more than this share of its words (a short clean text may well repeat a sentence),
-MAX_COVERED_SHARE = 0.6
-#: or if one passage that repeats holds more than this share of them.
-MAX_LONGEST_SHARE = 0.4
+#: A document fails if long repeats cover more than this share of its words (a short clean text may well repeat a sentence).
+#: Words in long repeats lie in repeated windows too, so only a share below MAX_WINDOW_SHARE can reject anything.
+MAX_COVERED_SHARE = 0.3
+#: It also fails if one passage that repeats holds more than this share of them. Two copies side by side cover twice as
+#: much; a passage that overlaps its own copy, as in a run of one phrase, covers less and is caught here.
+MAX_LONGEST_SHARE = 0.15
 
 SYMBOLS = "#*$%&|<>"
 SPACES = "\t\n\x0b\x0c\r"

@@ -43,6 +43,16 @@ def test_quality_rules(spark, odd_docs, empty_docs):
     assert quality_rules.measure(odd_docs).where("__n_words = 0").count() == 3 and quality_rules.measure(empty_docs).count() == 0
 
 
+def test_long_repeats_reject_alone(spark):
+    """Passages pasted in twice, and a run of one phrase, are rejected though the base rules pass."""
+    rng = np.random.default_rng(10)
+    clean, pasted, phrase = words(rng, 128), [words(rng, 12) for _ in range(3)], words(rng, 5)
+    texts = [" ".join([clean, *pasted, *pasted[::-1]]), " ".join([clean, words(rng, 32), *[phrase] * 8]), " ".join([clean, *pasted, words(rng, 24), pasted[0]])]
+    got = quality_rules.measure(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r["__n_words"], r["__n_covered"], r["__longest_repeat"]) for r in got] == [(200, 72, 12), (200, 40, 35), (200, 24, 12)]
+    assert [(r["__base_failed"], r["__kept"]) for r in got] == [(False, False), (False, False), (False, True)]
+
+
 def test_classifier_tells_held_out_texts(spark, odd_docs, empty_docs):
     rng = np.random.default_rng(3)
     texts = [words(rng, 60) for _ in range(400)]
