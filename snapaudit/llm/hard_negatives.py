@@ -24,7 +24,6 @@ window without vectors, gives no row. Other columns are ignored.
 
 from __future__ import annotations
 
-import heapq
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +44,8 @@ ANCHORS = 1024
 #: Vectors that a node holds before it is divided, and nodes that it is divided into at most.
 LEAF = 128
 CHILDREN = 16
+#: Vectors that are compared with an anchor in one step.
+AT_ONCE = 1024
 
 FOUND = "anchor long, part int, row long, id long, score long"
 
@@ -57,26 +58,27 @@ class CoverTree:
         self.norm = norms.max()
         points = np.column_stack([vectors, np.sqrt(np.maximum(self.norm ** 2 - norms ** 2, 0))])
         self.order = np.arange(len(points))
-        self.first, self.last, self.children = [0], [len(points)], []
+        first_of, last_of, begin, end = [0], [len(points)], [], []
         centres, radii = [0], [self._distances(points, points[0]).max()]
         node = 0
-        while node < len(self.first):
-            first, last = self.first[node], self.last[node]
-            self.children.append((len(self.first), len(self.first)))
+        while node < len(first_of):
+            first, last = first_of[node], last_of[node]
+            begin.append(len(first_of))
             if last - first > LEAF and radii[node] > 0:
                 own = self.order[first:last].copy()
                 chosen, nearest, member = self._cover(points[own], radii[node] / 2)
                 order = np.argsort(member, kind="stable")
                 self.order[first:last] = own[order]
                 ends = first + np.cumsum(np.bincount(member, minlength=len(chosen)))
-                for k, end in enumerate(ends):
-                    self.first.append(int(ends[k - 1]) if k else first)
-                    self.last.append(int(end))
-                    centres.append(int(own[chosen[k]]))
-                    radii.append(nearest[member == k].max())
-                self.children[node] = len(self.first) - len(chosen), len(self.first)
+                first_of += [first, *ends[:-1].tolist()]
+                last_of += ends.tolist()
+                centres += own[chosen].tolist()
+                radii += [nearest[member == k].max() for k in range(len(chosen))]
+            end.append(len(first_of))
             node += 1
         self.centres, self.radii = points[centres], np.array(radii)
+        # Stretch of vectors and children of each node; leaves have none.
+        self.first, self.last, self.begin, self.end = (np.array(x) for x in (first_of, last_of, begin, end))
 
     @staticmethod
     def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -95,7 +97,7 @@ class CoverTree:
             chosen.append(far)
         return chosen, nearest, member
 
-    def bounds(self, query: np.ndarray, nodes: slice) -> tuple[np.ndarray, np.ndarray]:
+    def bounds(self, query: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest product that the query can have with a vector of each node."""
         length = query @ query + self.norm ** 2
         distance = np.sqrt(np.maximum(length - 2 * (self.centres[nodes, :-1] @ query), 0))
@@ -109,7 +111,7 @@ class Windows:
     """The best vectors found so far for each of an anchor's windows of products."""
 
     def __init__(self, low: np.ndarray, high: np.ndarray, size: int):
-        self.low, self.high, self.size = low.astype(float), high.astype(float), size
+        self.low, self.high, self.size = low, high, size
         self.best = [np.empty((3, 0), np.int64) for _ in low]
 
     def reached(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -117,30 +119,35 @@ class Windows:
         return ((high[:, None] >= self.low) & (low[:, None] <= self.high)).any(1)
 
     def add(self, scores: np.ndarray, ids: np.ndarray, rows: np.ndarray) -> None:
-        for k, best in enumerate(self.best):
-            fits = (scores >= self.low[k]) & (scores <= self.high[k])
-            if fits.any():
-                found = np.concatenate([best, np.stack([-scores[fits], ids[fits], rows[fits]])], axis=1)
-                self.best[k] = found[:, np.lexsort(found[::-1])[:self.size]]
-                if self.best[k].shape[1] == self.size:
-                    self.low[k] = -self.best[k][0, -1]
+        fits = (scores >= self.low[:, None]) & (scores <= self.high[:, None])
+        for k in np.flatnonzero(fits.any(1)):
+            at = np.flatnonzero(fits[k])
+            if len(at) > self.size:
+                # Only the greatest products count, with all that tie with the last of them.
+                at = at[scores[at] >= np.partition(scores[at], len(at) - self.size)[len(at) - self.size]]
+            found = np.concatenate([self.best[k], np.stack([-scores[at], ids[at], rows[at]])], axis=1)
+            self.best[k] = found[:, np.lexsort(found[::-1])[:self.size]]
+            if self.best[k].shape[1] == self.size:
+                self.low[k] = -self.best[k][0, -1]
 
 
 def search(tree: CoverTree, query: np.ndarray, windows: Windows, settle) -> None:
-    """Take the query down the tree, best node first; ``settle`` adds the vectors of a leaf."""
-    low, high = tree.bounds(query, slice(0, 1))
-    open_nodes = [(-high[0], 0, low[0])]
-    while open_nodes:
-        high, node, low = heapq.heappop(open_nodes)
-        if not windows.reached(np.array([low]), np.array([-high]))[0]:
-            continue
-        first, last = tree.children[node]
-        if first == last:
-            settle(tree.order[tree.first[node]:tree.last[node]])
-            continue
-        low, high = tree.bounds(query, slice(first, last))
-        for k in np.flatnonzero(windows.reached(low, high)):
-            heapq.heappush(open_nodes, (-high[k], first + int(k), low[k]))
+    """Take the query down the tree, best nodes first; ``settle`` adds the vectors of leaves, some ``AT_ONCE`` together."""
+    nodes = np.zeros(1, np.int64)
+    low, high = tree.bounds(query, nodes)
+    while len(nodes):
+        order = np.argsort(-high, kind="stable")
+        count = 1 + int(np.searchsorted(np.cumsum(tree.last[nodes[order]] - tree.first[nodes[order]]), AT_ONCE))
+        now, later = nodes[order[:count]], order[count:]
+        leaf = tree.begin[now] == tree.end[now]
+        if leaf.any():
+            settle(np.concatenate([np.arange(a, b) for a, b in zip(tree.first[now[leaf]], tree.last[now[leaf]])]))
+        inner = now[~leaf]
+        below = np.concatenate([np.arange(a, b) for a, b in zip(tree.begin[inner], tree.end[inner])] or [np.zeros(0, np.int64)])
+        below_low, below_high = tree.bounds(query, below)
+        nodes, low, high = np.r_[nodes[later], below], np.r_[low[later], below_low], np.r_[high[later], below_high]
+        due = windows.reached(low, high)
+        nodes, low, high = nodes[due], low[due], high[due]
 
 
 def _vectors(column: pa.ChunkedArray) -> np.ndarray:
@@ -160,10 +167,11 @@ def _meet(same: bool, size: int):
             values = points.astype(np.float64 if exact else np.int64)
             ids, rows = block["id"].to_numpy(), block["row"].to_numpy()
             names = pa.chunked_array([*block["label"].chunks, *anchors["label"].chunks]).combine_chunks().dictionary_encode().indices.to_numpy()
-            labels, tree = names[:len(block)], CoverTree(points.astype(np.float64))
+            tree = CoverTree(points.astype(np.float64))
+            values, ids, rows, labels = (x[tree.order] for x in (values, ids, rows, names[:len(block)]))
             for k, (row, lows, highs) in enumerate(zip(anchors["row"].to_pylist(), anchors["low"].to_pylist(), anchors["high"].to_pylist())):
                 query, label = queries[k].astype(values.dtype), names[len(block) + k]
-                windows = Windows(np.array(lows), np.array(highs), size)
+                windows = Windows(np.array(lows, np.int64), np.array(highs, np.int64), size)
 
                 def settle(at: np.ndarray) -> None:
                     at = at[((labels[at] == label) == same) & (rows[at] != row)]
