@@ -9,10 +9,11 @@ passes count just those, until no pass finds a frequent phrase that had not
 been proposed. The sample therefore decides how many passes it takes, never
 the result.
 
-Proposals go to the tasks as a table of bits of fixed size, so what is
-broadcast does not grow with the texts. Two phrases may share a bit; then one
-more phrase is counted than needed. Within a slice of text phrases are told
-apart by 64-bit hashes, between slices by their words.
+These passes count phrases by 64-bit hashes. Phrases that share one can only
+look more frequent than they are, so no frequent one is missed; a last pass
+counts those found by their words. What is proposed or found goes to the tasks
+as a table of bits of fixed size, so what is broadcast does not grow with the
+texts. Two phrases may share a bit; then one more is counted than needed.
 
 Texts are split into pieces at ``.,;:!?`` and line ends, and pieces at spaces
 and tabs; A-Z count as lower case. Null and empty texts hold no words, a null
@@ -43,97 +44,122 @@ SCALE = 2_000_000
 #: Share of the texts that proposes phrases, and how often they have to occur there.
 SAMPLE = 0.2
 SAMPLE_LEAST = 2
-#: Bits in the table of proposed phrases, as a power of two: 16 MB.
-TABLE_BITS = 27
+#: Bits in the table of proposed phrases, as a power of two: 8 MB.
+TABLE_BITS = 26
 #: Bytes of text that are counted at a time, before counts are added up by Spark.
-SLICE = 8 << 20
+SLICE = 2 << 20
+OUT_ROWS = 50_000
 
 KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
-COUNTS = "lang string, words int, phrase string, key long, proposed boolean, n long"
 
 
-def _holds(table: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
-    """Whether the proposals may hold the phrases; without a table, every phrase counts as proposed."""
-    if table is None:
-        return np.ones(len(keys), bool)
-    at = keys & np.uint64((1 << TABLE_BITS) - 1)
-    return (table[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+class Phrases:
+    """All runs of words in some texts, by hashes that tell the language and, in their last two bits, the number of words less one."""
 
+    def __init__(self, langs: pa.Array, texts: pa.Array):
+        langs = langs.fill_null("und").dictionary_encode()
+        self.langs, self.runs = langs.dictionary, word_runs(texts, KINDS)
+        self.lang = langs.indices.to_numpy()[self.runs.text]
+        seeds = [int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in self.langs.to_pylist()]
+        self.seed = np.array(seeds, np.uint64)[self.lang]
 
-def _tally(langs: pa.Array, texts: pa.Array, longest: int, proposed, counted) -> pa.RecordBatch:
-    """Counts of the phrases of some texts whose parts are in ``proposed``, but for those that ``counted`` already had."""
-    langs = langs.fill_null("und").dictionary_encode()
-    seeds = np.array([int.from_bytes(hashlib.blake2b(v.encode(), digest_size=8).digest(), "little") for v in langs.dictionary.to_pylist()], np.uint64)
-    runs, code = word_runs(texts, KINDS), langs.indices.to_numpy()
-    of_word = code[runs.text]
-    seed, words = seeds[of_word], runs.hashes()
-    found: list[tuple] = []
-    if counted is None:
-        # The phrase of no words stands for all words of a language.
-        total = np.bincount(of_word, minlength=len(seeds))
-        found.append((np.arange(len(seeds)), 0, pa.array([""] * len(seeds), pa.large_string()), np.zeros(len(seeds), np.int64), np.ones(len(seeds), bool), total))
-    run, parts, before = words, None, None
-    for k in range(1, min(longest, len(words)) + 1):
-        run = words if k == 1 else longer(run, words, k)
-        keys = mix(run ^ seed[:len(run)])
-        if k == 1:
-            due = np.full(len(run), counted is None)
-        else:
-            whole = runs.piece[:len(run)] == runs.piece[k - 1:]
-            due = whole & parts[:-1] & parts[1:]
-            if counted is not None:
-                due &= ~(before[:-1] & before[1:])
-        parts, before = _holds(proposed, keys), _holds(counted, keys) if counted is not None else None
-        at = np.flatnonzero(due)
-        distinct, one, n = np.unique(keys[at], return_index=True, return_counts=True)
-        one = at[one]
-        found.append((of_word[one], k, runs.phrases(one, k), distinct.view(np.int64), parts[one], n))
-    lang = langs.dictionary.take(pa.array(np.concatenate([f[0] for f in found])))
-    return pa.RecordBatch.from_arrays([
-        lang, pa.array(np.repeat([f[1] for f in found], [len(f[0]) for f in found]), pa.int32()),
-        pa.concat_arrays([f[2] for f in found]).cast(pa.string()), pa.array(np.concatenate([f[3] for f in found])),
-        pa.array(np.concatenate([f[4] for f in found])), pa.array(np.concatenate([f[5] for f in found]), pa.int64()),
-    ], names=["lang", "words", "phrase", "key", "proposed", "n"])
-
-
-def _count(texts: DataFrame, least: int, longest: int = LONGEST, proposed=None, counted=None) -> DataFrame:
-    """Phrases that occur at least ``least`` times, with their exact counts; stored."""
+    def hashes(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each length: the hash of the run that starts at each word, and whether it lies within one piece."""
+        run = words = self.runs.hashes()
+        for k in range(1, min(longest, len(words)) + 1):
+            if k > 1:
+                run = longer(run, words, k)
+            yield k, mix(run ^ self.seed[:len(run)]) & ~np.uint64(3) | np.uint64(k - 1), self.runs.piece[:len(run)] == self.runs.piece[k - 1:]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in text_slices(whole, 1, SLICE)):
-            out = _tally(batch.column(0), batch.column(1), longest, proposed and proposed.value, counted and counted.value)
-            for k in range(0, len(out), 50_000):
-                yield out.slice(k, 50_000)
 
-    counts = texts.mapInArrow(run, COUNTS).groupBy("lang", "words", "phrase", "key", "proposed").agg(F.sum("n").alias("n"))
-    return stage(texts.sparkSession, counts.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the table may hold the phrases with these hashes."""
+    at = keys >> np.uint64(2) & np.uint64((1 << TABLE_BITS) - 1)
+    return (table[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _table(phrases: DataFrame, table: np.ndarray | None = None) -> np.ndarray:
-    """The table of proposals with the bits of ``phrases`` set. Its words come to the driver, 2 million at most."""
-    bit = F.col("key").bitwiseAND((1 << TABLE_BITS) - 1)
-    shifted = F.expr("shiftleft(1L, CAST(key & 63 AS INT))")
-    words = phrases.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(shifted).alias("bits")).toArrow()
+def _table(keys: DataFrame, table: np.ndarray | None = None) -> np.ndarray:
+    """A table of bits with those of ``keys`` set. Its words come to the driver, a million at most."""
+    at = F.shiftright("key", 2).bitwiseAND((1 << TABLE_BITS) - 1)
+    bits = F.bit_or(F.expr("shiftleft(1L, CAST(shiftright(key, 2) & 63 AS INT))"))
+    words = keys.groupBy(F.shiftright(at, 6).alias("at")).agg(bits.alias("bits")).toArrow()
     out = np.zeros(1 << (TABLE_BITS - 6), np.int64) if table is None else table.view(np.int64).copy()
     out[words["at"].to_numpy()] |= words["bits"].to_numpy()
     return out.view(np.uint8)
 
 
+def _frequent_keys(texts: DataFrame, least: int, longest: int = LONGEST, proposed=None, counted=None) -> DataFrame:
+    """Hashes of the phrases that occur ``least`` times; stored.
+
+    Only phrases whose parts are ``proposed`` are counted (all without it),
+    but for those that a pass with the proposals ``counted`` had counted.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, 1, SLICE)):
+            parts = before = None
+            for k, keys, due in Phrases(batch.column(0), batch.column(1)).hashes(longest):
+                if k > 1 and proposed:
+                    due &= parts[:-1] & parts[1:]
+                if counted:
+                    due &= ~(before[:-1] & before[1:]) if k > 1 else False
+                    before = _holds(counted.value, keys)
+                if proposed:
+                    parts = _holds(proposed.value, keys)
+                distinct, n = np.unique(keys[due], return_counts=True)
+                for first in range(0, len(n), OUT_ROWS):
+                    yield pa.record_batch({"key": distinct[first:first + OUT_ROWS].view(np.int64), "n": n[first:first + OUT_ROWS]})
+
+    counts = texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return stage(texts.sparkSession, counts.where(F.col("n") >= least).select("key"), "phrase-hashes")
+
+
+def _not_proposed(keys: DataFrame, proposed) -> DataFrame:
+    """Phrases that longer ones may be built on, but that had not been proposed; stored."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_holds(proposed.value, batch["key"].to_numpy().view(np.uint64))))
+
+    return stage(keys.sparkSession, keys.where(F.col("key").bitwiseAND(3) < LONGEST - 1).mapInArrow(run, "key long"), "phrase-hashes")
+
+
+def _count(texts: DataFrame, wanted) -> DataFrame:
+    """(lang, words, phrase, n) for the phrases in the table ``wanted``, told apart by their words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in text_slices(whole, 1, SLICE)):
+            found = Phrases(batch.column(0), batch.column(1))
+            # The phrase of no words stands for all words of a language.
+            total = np.bincount(found.lang, minlength=len(found.langs))
+            yield pa.record_batch({"lang": found.langs, "words": np.zeros(len(total), np.int32), "phrase": [""] * len(total), "n": total})
+            for k, keys, due in found.hashes(LONGEST):
+                at = np.flatnonzero(due & _holds(wanted.value, keys))
+                _, one, n = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[one]
+                yield pa.record_batch({"lang": found.langs.take(pa.array(found.lang[at])), "words": np.full(len(n), k, np.int32),
+                                       "phrase": found.runs.phrases(at, k).cast(pa.string()), "n": n})
+
+    return texts.mapInArrow(run, "lang string, words int, phrase string, n long").groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST, text_column: str = "text", lang_column: str = "lang",
                      sample: float = SAMPLE) -> DataFrame:
     """(lang, words, phrase, n) of all phrases of up to four words that occur ``least`` times; the empty phrase has the number of words."""
-    spark = docs.sparkSession
+    share = docs.sparkSession.sparkContext.broadcast
     texts = docs.select(F.col(lang_column).cast("string"), text_column)
-    first = _count(texts.sample(sample, seed=1), min(SAMPLE_LEAST, least), LONGEST - 1)
-    table, before, found = _table(first.where("words > 0")), None, None
+    table = _table(_frequent_keys(texts.sample(sample, seed=1), min(SAMPLE_LEAST, least), LONGEST - 1))
+    proposed, counted, wanted = share(table), None, None
     while True:
-        share = [spark.sparkContext.broadcast(t) if t is not None else None for t in (table, before)]
-        more = _count(texts, least, LONGEST, *share)
-        found = more if found is None else found.unionByName(more)
-        failed = more.where((F.col("words") > 0) & (F.col("words") < LONGEST) & ~F.col("proposed"))
+        frequent = _frequent_keys(texts, least, LONGEST, proposed, counted)
+        wanted = _table(frequent, wanted)
+        failed = _not_proposed(frequent, proposed)
         if failed.isEmpty():
-            return found.select("lang", "words", "phrase", "n")
-        table, before = _table(failed, table), table
+            break
+        table = _table(failed, table)
+        proposed, counted = share(table), proposed
+    counts = _count(texts, share(wanted))
+    return stage(docs.sparkSession, counts.where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def collocations(phrases: DataFrame, top: int = TOP, covered: int = COVERED) -> DataFrame:
