@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapaudit.functions.rows import canonical_row, hash_sum, row_hash
 from snapaudit.operators.pairs import IS_OLD
 from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
@@ -43,6 +44,33 @@ def tuple_counts(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def disclosure_digests(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
+    """Number of rows and sum of row hashes of each disclosure in the old and new snapshot; only keys and hashes are moved."""
+    content = row_hash(canonical_row(data_columns(tagged, by)))
+    rows = tagged.select(*by, *spec.disclosure, F.col(IS_OLD).alias("_old"), content.alias("_hash"))
+    return rows.groupBy(*by, *spec.disclosure).agg(
+        F.count_if("_old").alias(N_OLD), F.count_if(~F.col("_old")).alias(N_NEW),
+        hash_sum(F.when(F.col("_old"), F.col("_hash"))).alias("old_digest"),
+        hash_sum(F.when(~F.col("_old"), F.col("_hash"))).alias("new_digest"))
+
+
+def rows_behind_changes(tagged: DataFrame, digests: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC,
+                        by: Sequence[str] = ()) -> DataFrame:
+    """The tagged rows that change records are made of.
+
+    These are the rows of removed disclosures, of shared ones whose digests
+    differ, and of the first shared disclosure of each well with such a one,
+    which names its record. An edit is missed only if the sums of 60-bit
+    hashes collide, with a chance of about one in 10^18 for each disclosure.
+    """
+    is_shared = (F.col(N_OLD) > 0) & (F.col(N_NEW) > 0)
+    differs = is_shared & ((F.col(N_OLD) != F.col(N_NEW)) | (F.col("old_digest") != F.col("new_digest")))
+    first = digests.where(is_shared).groupBy(*by, spec.well).agg(F.bool_or(differs).alias("_hit"), F.min(spec.upload).alias(spec.upload))
+    keys = [*by, *spec.disclosure]
+    wanted = digests.where((F.col(N_NEW) == 0) | differs).select(*keys).unionByName(first.where("_hit").select(*keys)).distinct()
+    return tagged.join(wanted, keys, "left_semi")
+
+
 def _first_value(spec: SnapshotSpec, column: str, side: str = N_OLD):
     """Value on the lowest-line-key row (nulls first) where it is not null; ties by value."""
     present = F.col(column).isNotNull() & (F.col(side) > 0)
@@ -94,9 +122,13 @@ def row_picks(tuples: DataFrame, keys: DataFrame, group: Sequence[str], spec: Sn
 
 def shared_disclosures(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
     """Keys of disclosures with rows on both sides, from tagged rows alone."""
-    sides = tagged.groupBy(*by, *spec.disclosure).agg(
+    return shared(sides(tagged, spec, by)).select(*by, *spec.disclosure)
+
+
+def sides(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
+    """Whether each disclosure has old and new rows."""
+    return tagged.groupBy(*by, *spec.disclosure).agg(
         F.bool_or(F.col(IS_OLD)).alias("has_old"), F.bool_or(~F.col(IS_OLD)).alias("has_new"))
-    return shared(sides).select(*by, *spec.disclosure)
 
 
 def shared(stats: DataFrame) -> DataFrame:

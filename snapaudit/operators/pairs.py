@@ -57,6 +57,19 @@ def tag_pair(archive: DataFrame, old_day, new_day, spec: SnapshotSpec = DISCLOSU
     return side(old_day, True).unionByName(side(new_day, False))
 
 
+def tag_frames(old: DataFrame, new: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Keyed rows of two snapshots held in tables of their own, tagged with their side; columns match by name.
+
+    Different column names are an error that names them.
+    """
+    cols = spec.compared(old.columns)
+    gone, added = sorted(set(cols) - set(new.columns)), sorted(set(spec.compared(new.columns)) - set(cols))
+    if gone or added:
+        raise ValueError(f"the snapshots have different columns; only in the old one: {gone}, only in the new one: {added}")
+    sides = [keyed(rows, spec).select(*cols, F.lit(flag).alias(IS_OLD)) for rows, flag in ((old, True), (new, False))]
+    return sides[0].unionByName(sides[1])
+
+
 def tag_pairs(spark: SparkSession, archive: DataFrame, pairs: Sequence[tuple], spec: SnapshotSpec = DISCLOSURE_SPEC,
               keep: Sequence[str] | None = None) -> DataFrame:
     """Keyed rows of many (old day, new day, label) pairs, tagged with side and label.

@@ -11,6 +11,7 @@ from snapaudit.operators.changes import CHANGE_COLUMNS, PairDiff
 from snapaudit.operators.history import well_change_summary as summarise_wells
 from snapaudit.operators.diff import tuple_counts
 from snapaudit.operators.pairs import PAIR
+from snapaudit.plans.diff_jobs import diff_of_changes
 from snapaudit.plans.tables import DOWNLOADS, HISTORY, SNAPSHOTS, gate_view, table
 from snapaudit.session import stage
 from snapaudit.spec import DISCLOSURE_SPEC as S
@@ -127,14 +128,15 @@ def accepted_pairs(spark: SparkSession, root: str) -> list[tuple]:
 
 def change_log_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Change records of every consecutive pair of accepted snapshots, in one pass over the archive."""
-    d = _pairs_diff(spark, root, accepted_pairs(spark, root))
-    return d.change_log(F.col(PAIR)).select(*CHANGE_COLUMNS)
+    tagged = P.tag_pairs(spark, table(spark, root, SNAPSHOTS), accepted_pairs(spark, root), S)
+    return diff_of_changes(tagged, [PAIR], S).change_log(F.col(PAIR)).select(*CHANGE_COLUMNS)
 
 
 def disclosure_edit_dates(spark: SparkSession, root: str) -> DataFrame:
     """Dates on which a disclosure present on consecutive published dates changed, and how."""
     from snapaudit.operators import diff
-    d = _pairs_diff(spark, root, timeline.consecutive_pairs(gate_view(spark, root).kept))
+    pairs = timeline.consecutive_pairs(gate_view(spark, root).kept)
+    d = diff_of_changes(P.tag_pairs(spark, table(spark, root, SNAPSHOTS), pairs, S), [PAIR], S)
     considered = diff.considered_disclosures(d.stats, None, S, [PAIR])
     groups = diff.line_groups(d.tuples, considered, S, [PAIR])
     fields = diff.changed_field_names(groups, [PAIR, *S.disclosure], S)

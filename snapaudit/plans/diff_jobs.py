@@ -8,12 +8,15 @@ with the newer date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import PairDiff
-from snapaudit.operators.diff import shared_disclosures, tuple_counts
+from snapaudit.operators import diff
+from snapaudit.operators.diff import disclosure_digests, rows_behind_changes, shared_disclosures, tuple_counts
 from snapaudit.session import stage
 from snapaudit.plans.tables import SNAPSHOTS, gate_view, label_of, table
 from snapaudit.functions.rows import row_hash as hash_of
@@ -44,24 +47,39 @@ def pair_diff(spark: SparkSession, root: str, old_date=None, new_date=None, labe
     return PairDiff(tagged, tuples=tuples), F.lit(label)
 
 
+def diff_of_changes(tagged: DataFrame, by: Sequence[str] = (), spec: SnapshotSpec = DISCLOSURE_SPEC) -> PairDiff:
+    """A diff for change records alone: full rows are shuffled and stored only for disclosures whose digests tell of a change."""
+    spark = tagged.sparkSession
+    digests = stage(spark, disclosure_digests(tagged, spec, by), "digests")
+    rows = rows_behind_changes(tagged, digests, spec, by)
+    return PairDiff(rows, spec, by, tuples=stage(spark, tuple_counts(rows, by), "changed-tuples"))
+
+
+def _changes(spark: SparkSession, root: str, old_date, new_date, label=None):
+    old_date, new_date, label = _resolve(spark, root, old_date, new_date, label)
+    return diff_of_changes(P.tag_pair(table(spark, root, SNAPSHOTS), old_date, new_date, DISCLOSURE_SPEC)), F.lit(label)
+
+
 def change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
     """Removed disclosures and silently edited wells between two snapshots."""
-    d, lab = pair_diff(spark, root, old_date, new_date, label)
+    d, lab = _changes(spark, root, old_date, new_date, label)
     return d.change_log(lab)
 
 
 def removed_disclosures(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
-    d, lab = pair_diff(spark, root, old_date, new_date, label)
+    d, lab = _changes(spark, root, old_date, new_date, label)
     return d.removed_disclosures(lab)
 
 
 def changed_wells(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
-    d, lab = pair_diff(spark, root, old_date, new_date, label)
+    d, lab = _changes(spark, root, old_date, new_date, label)
     return d.changed_wells(lab)
 
 
 def disclosure_presence(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date, staged=False)[0].disclosure_presence()
+    """The side or sides of each disclosure, from its keys alone."""
+    return diff.presence_side(diff.sides(_pair_rows(spark, root, old_date, new_date, keep=DISCLOSURE_SPEC.disclosure))).select(
+        *DISCLOSURE_SPEC.disclosure, "side")
 
 
 def row_diff(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
@@ -81,19 +99,19 @@ def well_row_tally(spark: SparkSession, root: str, old_date=None, new_date=None)
 
 
 def well_representative(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].well_representative()
+    return _changes(spark, root, old_date, new_date)[0].well_representative()
 
 
 def changed_fields(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].changed_fields()
+    return _changes(spark, root, old_date, new_date)[0].changed_fields()
 
 
 def field_diff(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].field_diff()
+    return _changes(spark, root, old_date, new_date)[0].field_diff()
 
 
 def header_diff_sample(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].header_diff_sample()
+    return _changes(spark, root, old_date, new_date)[0].header_diff_sample()
 
 
 def align_lines(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:

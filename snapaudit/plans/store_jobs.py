@@ -82,11 +82,11 @@ def daily_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("archive_day", "archive_name", "download_id", "n_bytes", "sha256")
 
 
-def publish_release(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """Assemble a provisional release of the build outputs, dated by the latest accepted snapshot."""
+def publish_release(spark: SparkSession, root: str, build_folder: str, day=None) -> DataFrame:
+    """Publish a provisional release of the build outputs in ``build_folder``, dated by the latest accepted snapshot."""
     day = day or gate_view(spark, root).accepted[-1]
     target = new_work_dir(spark, "release")
-    return release.publish_release(spark, table(spark, root, BUILD_OUTPUTS), target, day)
+    return release.publish_release(spark, table(spark, root, BUILD_OUTPUTS), target, day, build_folder)
 
 
 def key_quarantine_split(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
@@ -108,7 +108,7 @@ def not_rejected(gate: DataFrame) -> DataFrame:
     return gate.where(F.col("status") != REJECTED)
 
 
-def ingest_cycle(spark: SparkSession, root: str, run_date=None, force_archive: bool = False,
+def ingest_cycle(spark: SparkSession, root: str, build_folder: str, run_date=None, force_archive: bool = False,
                  skip_gate: bool = False, skip_diff: bool = False) -> DataFrame:
     """Run the ingest for the latest arrival, with state bootstrapped from the stored tables.
 
@@ -124,4 +124,4 @@ def ingest_cycle(spark: SparkSession, root: str, run_date=None, force_archive: b
     before = catalog.snapshot_fingerprint(snapshots.where(F.col(S.date) < F.lit(run_date)), S)
     state.bootstrap(before, table(spark, root, LEDGER), table(spark, root, HISTORY))
     return run(spark, state, snapshots, table(spark, root, CURATED), table(spark, root, BUILD_OUTPUTS), run_date,
-               force_archive=force_archive, skip_gate=skip_gate, skip_diff=skip_diff)
+               force_archive=force_archive, skip_gate=skip_gate, skip_diff=skip_diff, build_folder=build_folder)
