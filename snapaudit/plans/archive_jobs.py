@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapaudit.operators import catalog, keys, links, timeline
+from snapaudit.operators import catalog, keys, links, timeline, validity
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import CHANGE_COLUMNS, PairDiff
 from snapaudit.operators.history import well_change_summary as summarise_wells
@@ -168,3 +168,9 @@ def well_change_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per well, its records in the stored log and in the archive's own pairs, counted once."""
     history = table(spark, root, HISTORY).select(*CHANGE_COLUMNS)
     return summarise_wells(history.unionByName(change_log_backfill(spark, root)))
+
+
+def row_history(spark: SparkSession, root: str) -> DataFrame:
+    """The archive's published snapshots as one history of rows and their periods of validity, as stored."""
+    archive, dates = _kept(spark, root)
+    return stage(spark, validity.row_history(archive, dates, S), "row-history")
