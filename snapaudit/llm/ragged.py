@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +40,10 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def text_slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into slices with at most ``limit`` bytes of text each, or one row, to bound memory."""
+    """Cut a batch into slices with at most ``limit`` bytes of text each, or one row, to bound memory.
+
+    Memory that the slices took goes back to the system after each batch, as workers serve many jobs.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
@@ -48,6 +52,15 @@ def text_slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 20) -> Ite
         last = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(first, last - first)
         first = last
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give free memory back to the system; the allocators of Arrow and of the C library keep it otherwise."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
