@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapaudit.operators import catalog, keys, links, timeline, validity
+from snapaudit.operators import catalog, edits, keys, links, timeline, validity
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import CHANGE_COLUMNS, PairDiff
 from snapaudit.operators.history import well_change_summary as summarise_wells
@@ -174,3 +174,27 @@ def row_history(spark: SparkSession, root: str) -> DataFrame:
     """The archive's published snapshots as one history of rows and their periods of validity, as stored."""
     archive, dates = _kept(spark, root)
     return stage(spark, validity.row_history(archive, dates, S), "row-history")
+
+
+def _consecutive(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each published snapshot and the one before it, tagged with the later date and their side."""
+    pairs = timeline.consecutive_pairs(gate_view(spark, root).kept)
+    return P.tag_pairs(spark, table(spark, root, SNAPSHOTS), pairs, S)
+
+
+def substantive_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Every silent edit of a disclosure, told apart by whether more than case, white space or number format changed."""
+    found = edits.substantive_edits(_consecutive(spark, root), [PAIR], S)
+    return found.select(*S.disclosure, F.col(PAIR).cast("date").alias(S.date), "substantive", "n_lost", "n_gained")
+
+
+def chemical_identity_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every line whose chemical identity was withheld, disclosed or replaced after publication."""
+    found = edits.chemical_identity_changes(_consecutive(spark, root), [PAIR], S)
+    return found.select(F.col(PAIR).cast("date").alias(S.date), *S.disclosure, S.line, "change", "old_numbers", "new_numbers")
+
+
+def recover_removed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all disclosures that are no longer published, as they were last published."""
+    archive, dates = _kept(spark, root)
+    return edits.removed_lines(archive, dates, S)

@@ -20,6 +20,12 @@ HEADER_COLUMNS = (
     "TotalBaseNonWaterVolume", "WellName",
 )
 
+# Columns whose text is meant to be a number.
+NUMBER_COLUMNS = (
+    "Latitude", "Longitude", "TVD", "TotalBaseWaterVolume", "TotalBaseNonWaterVolume",
+    "PercentHighAdditive", "PercentHFJob", "MassIngredient",
+)
+
 
 @dataclass(frozen=True)
 class SnapshotSpec:
@@ -40,6 +46,7 @@ class SnapshotSpec:
     job_end: str = "JobEndDate"
     cas: str = "CASNumber"
     header: tuple[str, ...] = field(default=HEADER_COLUMNS)
+    numbers: tuple[str, ...] = field(default=NUMBER_COLUMNS)
 
     @property
     def disclosure(self) -> list[str]:
