@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapaudit.operators import catalog, edits, keys, links, timeline, validity
+from snapaudit.operators import catalog, edits, keys, links, successors, timeline, validity
 from snapaudit.operators import pairs as P
 from snapaudit.operators.changes import CHANGE_COLUMNS, PairDiff
 from snapaudit.operators.history import well_change_summary as summarise_wells
@@ -198,3 +198,9 @@ def recover_removed_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lines of all disclosures that are no longer published, as they were last published."""
     archive, dates = _kept(spark, root)
     return edits.removed_lines(archive, dates, S)
+
+
+def removal_successors(spark: SparkSession, root: str) -> DataFrame:
+    """For every disclosure removed from one published snapshot to the next, the new one that repeats most of its lines."""
+    found = successors.removal_successors(_consecutive(spark, root), [PAIR], S)
+    return found.select(*S.disclosure, F.col(PAIR).cast("date").alias("removed_on"), "n_lines", "new_api", "new_upload", "n_shared")
