@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapaudit.functions.rows import canonical_row, hash_sum, row_hash
+from snapaudit.functions.rows import hash_sum
 from snapaudit.operators.pairs import IS_OLD
 from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
@@ -46,7 +46,9 @@ def tuple_counts(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def disclosure_digests(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
     """Number of rows and sum of row hashes of each disclosure in the old and new snapshot; only keys and hashes are moved."""
-    content = row_hash(canonical_row(data_columns(tagged, by)))
+    columns = data_columns(tagged, by)
+    # The hash passes over nulls, so which values are null is hashed as well.
+    content = F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
     rows = tagged.select(*by, *spec.disclosure, F.col(IS_OLD).alias("_old"), content.alias("_hash"))
     return rows.groupBy(*by, *spec.disclosure).agg(
         F.count_if("_old").alias(N_OLD), F.count_if(~F.col("_old")).alias(N_NEW),
@@ -60,8 +62,8 @@ def rows_behind_changes(tagged: DataFrame, digests: DataFrame, spec: SnapshotSpe
 
     These are the rows of removed disclosures, of shared ones whose digests
     differ, and of the first shared disclosure of each well with such a one,
-    which names its record. An edit is missed only if the sums of 60-bit
-    hashes collide, with a chance of about one in 10^18 for each disclosure.
+    which names its record. An edit is missed only if the sums of 64-bit
+    hashes collide, with a chance of about one in 10^19 for each disclosure.
     """
     is_shared = (F.col(N_OLD) > 0) & (F.col(N_NEW) > 0)
     differs = is_shared & ((F.col(N_OLD) != F.col(N_NEW)) | (F.col("old_digest") != F.col("new_digest")))
