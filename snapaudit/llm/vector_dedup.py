@@ -60,15 +60,42 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _signed(passes: int):
-    """One row per vector and pass, with the pass's signature."""
+def centred(cosine: float, mean: np.ndarray) -> float:
+    """What ``cosine`` between two unit vectors comes to as seen from the mean of all, for vectors at the usual distance from it.
+
+    It is 0.5 at least: vectors that crowd more than that are mostly linked anyway, by way of others.
+    """
+    return max(1 - (1 - cosine) / max(1 - float(mean @ mean), 1e-9), min(cosine, 0.5))
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum and number of the vectors of each length in a batch."""
+    for batch in batches:
+        sizes = batch["size"].to_numpy()
+        for size in np.unique(sizes):
+            part = batch.filter(pa.array(sizes == size))
+            yield pa.record_batch({"size": pa.array([size], pa.int32()), "total": pa.array([_unit(part["v"]).sum(0)]), "n": pa.array([len(part)])})
+
+
+def _means(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean of the vectors of each length."""
+    sums = vectors.mapInArrow(_sums, "size int, total array<double>, n long").select("size", "n", F.posexplode("total"))
+    rows = sums.groupBy("size", "pos").agg((F.sum("col") / F.sum("n")).alias("mean")).orderBy("size", "pos").collect()
+    means: dict[int, list] = {}
+    for row in rows:
+        means.setdefault(row["size"], []).append(row["mean"])
+    return {size: np.array(mean) for size, mean in means.items()}
+
+
+def _signed(passes: int, means: dict[int, np.ndarray]):
+    """One row per vector and pass, with the pass's signature. The planes go through the mean, or they would not part a crowd."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = batch["size"].to_numpy()
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
-                unit = _unit(part["v"])
+                unit = _unit(part["v"]) - means[int(size)]
                 for number in range(passes):
                     planes = np.random.default_rng((number, int(size))).standard_normal((int(size), 63))
                     signature = (unit @ planes > 0) @ (1 << np.arange(62, -1, -1, dtype=np.int64))
@@ -131,21 +158,27 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: s
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v")).withColumn("node", F.monotonically_increasing_id())
     rows = stage(spark, rows.withColumn("sound", sound), "vectors")
     nodes = rows.where("sound").groupBy("v").agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.min("id").alias("first_id"))
-    nodes = stage(spark, nodes.withColumn("size", F.size("v")), "vectors")
-
-    passes = passes or passes_for(nodes.count(), cosine, window)
-    signed = nodes.select("node", "size", "v").mapInArrow(_signed(passes), "pass int, size int, signature long, node long")
+    # Vectors of length 1, scaled by their largest component first, so that none is too small or too large to square.
+    scaled = F.transform("v", lambda x: x / F.array_max(F.transform("v", F.abs)))
+    nodes = nodes.withColumn("size", F.size("v")).withColumn("scaled", scaled)
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda s, x: s + x * x))
+    nodes = stage(spark, nodes.withColumn("length", length).withColumn("unit", F.transform("scaled", lambda x: x / F.col("length"))).drop("scaled", "length"), "vectors")
+    units = nodes.select("node", "size", F.col("unit").alias("v"), "copies", "first_id")
+
+    means = _means(units.select("size", "v"))
+    passes = passes or passes_for(nodes.count(), min((centred(cosine, m) for m in means.values()), default=cosine), window)
+    signed = units.select("node", "size", "v").mapInArrow(_signed(passes, means), "pass int, size int, signature long, node long")
     placed = number_within(signed, ["pass", "size"], [F.col("signature"), F.col("node")], "place")
     length = 32 * window
     stretch = F.floor(F.col("place") / length)
     stretches = F.when(F.col("place") % length >= length - window, F.array(stretch, stretch + 1)).otherwise(F.array(stretch))
-    ordered = placed.select("pass", "size", "place", "node", F.explode(stretches).alias("stretch")).join(nodes.select("node", "v"), "node")
+    ordered = placed.select("pass", "size", "place", "node", F.explode(stretches).alias("stretch")).join(units.select("node", "v"), "node")
     ordered = ordered.repartition("pass", "size", "stretch").sortWithinPartitions("pass", "size", "stretch", "place")
     member = stage(spark, components(ordered.mapInArrow(_linked(cosine, window), "a long, b long")), "members")
 
     # Angle of each member to its component's first vector. Two members are no further apart than both angles together.
-    inner = nodes.join(member, "node")
-    heads = nodes.join(member.where("node = component"), "node").select("component", F.col("v").alias("head"))
+    inner = units.join(member, "node")
+    heads = units.join(member.where("node = component"), "node").select("component", F.col("v").alias("head"))
     dot = lambda x, y: F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0.0), lambda s, z: s + z)
     angle = F.acos(F.least(F.lit(1.0), dot("v", "head") / F.sqrt(dot("v", "v")) / F.sqrt(dot("head", "head"))))
     inner = stage(spark, inner.join(heads, "component").select("component", "node", "v", "copies", "first_id", angle.alias("angle")), "members")

@@ -221,3 +221,18 @@ def test_pipeline_stages_take_odd_rows(spark, odd_docs, empty_docs, tmp_path):
             out = apply(spark, docs, str(tmp_path))
             assert apply is corpus_pipeline.pack_windows or out.columns == docs.columns
             out.count()
+
+
+def test_crowded_and_extreme_vectors_are_linked(spark):
+    """Vectors that lean one way, far apart but for planted pairs, and pairs of tiny and huge ones."""
+    rng = np.random.default_rng(8)
+    lean, own = np.eye(48)[0], rng.normal(size=(3000, 48)) / 48 ** 0.5
+    crowd = 0.7 ** 0.5 * lean + 0.3 ** 0.5 * own
+    near = crowd[:300] + 0.055 * rng.normal(size=(300, 48))
+    rows = [*crowd.tolist(), *near.tolist(), (crowd[0] * 1e-200).tolist(), (crowd[1] * 1e200).tolist()]
+    unit = np.array([np.array(r) / np.abs(r).max() for r in rows])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(1) - 1
+    found = vector_dedup.link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), window=32)
+    n_links = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
+    assert (n_links <= expected).all() and n_links.sum() >= 0.95 * expected.sum() > 400
