@@ -126,6 +126,17 @@ class PairDiff:
         cols = [*self.by, *CHANGE_COLUMNS]
         return self.removed_disclosures(label).select(*cols).unionByName(self.changed_wells(label).select(*cols))
 
+    def disclosure_change_log(self, label: Column) -> DataFrame:
+        """Removal records plus one record per edited disclosure; a changed number of copies is an edit."""
+        s, keys = self.spec, [*self.by, *self.spec.disclosure]
+        edited = diff.considered_disclosures(self.stats, None, s, self.by)
+        fields = diff.changed_field_names(diff.line_groups(self.tuples, edited, s, self.by), keys, s)
+        rows = diff.row_picks(self.tuples, edited, s.disclosure, s, self.by).join(fields, keys)
+        records = stamp_records(rows, label, CHANGED, format_field_list(F.col("fields")), well=s.well, upload=s.upload,
+                                operator="old_operator.v", orig_date="old_job_end.v", keep=self.by)
+        cols = [*self.by, *CHANGE_COLUMNS]
+        return self.removed_disclosures(label).select(*cols).unionByName(records.select(*cols))
+
     # -- cells ---------------------------------------------------------------------------------
     def _value_columns(self) -> list[str]:
         return [c for c in self.columns if c != self.spec.line]

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapaudit.operators.changes import CHANGE_COLUMNS, CHANGED, REMOVED
+from snapaudit.operators.keys import disclosure_keys
+from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
 
 def change_log_dedup(log: DataFrame) -> DataFrame:
@@ -43,3 +45,24 @@ def well_change_summary(log: DataFrame) -> DataFrame:
         F.min("new_date").alias("first_label"),
         F.max("new_date").alias("last_label"),
         F.count_distinct("UploadKey").alias("n_uploads"))
+
+
+def audited_disclosures(current: DataFrame, life: DataFrame, edits: DataFrame, ledger: DataFrame, log: DataFrame,
+                        spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """Every disclosure of ``current`` with its audit record: first publication, silent edits, and its well's stored records.
+
+    ``life`` holds first dates and gaps, ``edits`` one row per disclosure and
+    date of an edit. The log names wells, so its records count for all
+    disclosures of their well; records that reruns repeat count once.
+    """
+    edited = edits.groupBy(*spec.disclosure).agg(
+        F.count("*").alias("n_edits"), F.max(spec.date).alias("last_edit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("fields")))).alias("edited_fields"))
+    wells = log.where(F.col("type_of_diff") == CHANGED).distinct().groupBy(spec.well).agg(F.count("*").alias("n_well_records"))
+    marked = disclosure_keys(current, spec).join(life.select(*spec.disclosure, "first_seen", "has_gap"), spec.disclosure)
+    marked = marked.join(ledger.select(spec.upload, "date_added"), spec.upload, "left").join(edited, spec.disclosure, "left").join(wells, spec.well, "left")
+    none = F.lit(0).cast("bigint")
+    return marked.select(
+        *spec.disclosure, "first_seen", "has_gap", "date_added", F.coalesce("n_edits", none).alias("n_edits"), "last_edit",
+        F.coalesce("edited_fields", F.array().cast("array<string>")).alias("edited_fields"),
+        F.coalesce("n_well_records", none).alias("n_well_records"))

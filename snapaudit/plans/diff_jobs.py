@@ -66,6 +66,12 @@ def change_log(spark: SparkSession, root: str, old_date=None, new_date=None, lab
     return d.change_log(lab)
 
 
+def disclosure_change_log(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
+    """Removed disclosures and silently edited ones between two snapshots."""
+    d, lab = _changes(spark, root, old_date, new_date, label)
+    return d.disclosure_change_log(lab)
+
+
 def removed_disclosures(spark: SparkSession, root: str, old_date=None, new_date=None, label=None) -> DataFrame:
     d, lab = _changes(spark, root, old_date, new_date, label)
     return d.removed_disclosures(lab)

@@ -26,6 +26,10 @@ NUMBER_COLUMNS = (
     "PercentHighAdditive", "PercentHFJob", "MassIngredient",
 )
 
+# Columns whose text is meant to be a time, and those meant to be true or false.
+TIME_COLUMNS = ("JobStartDate", "JobEndDate")
+FLAG_COLUMNS = ("FederalWell", "IndianWell")
+
 
 @dataclass(frozen=True)
 class SnapshotSpec:
@@ -47,6 +51,12 @@ class SnapshotSpec:
     cas: str = "CASNumber"
     header: tuple[str, ...] = field(default=HEADER_COLUMNS)
     numbers: tuple[str, ...] = field(default=NUMBER_COLUMNS)
+    times: tuple[str, ...] = field(default=TIME_COLUMNS)
+    flags: tuple[str, ...] = field(default=FLAG_COLUMNS)
+    mass: str = "MassIngredient"
+    ingredient: str = "IngredientName"
+    state: str = "StateName"
+    county: str = "CountyName"
 
     @property
     def disclosure(self) -> list[str]:
