@@ -17,7 +17,7 @@ smallest id stands for them.
 
 Copies are found by digest first and handled as one text. Texts of fewer than
 five words are one shingle; null, empty and blank texts are copies of one
-another. Rows that share an id stand or fall together.
+another.
 """
 
 from __future__ import annotations
@@ -192,11 +192,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group; rows that repeat an id are reduced to one. Rows without an id stay."""
-    groups = near_duplicates(docs, id_column, text_column).groupBy(id_column).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
-    groups = stage(docs.sparkSession, groups.where(F.col(id_column).isNotNull() & (~F.col("kept") | (F.col("n") > 1))), "groups")
-    repeated = docs.join(groups.where("kept").select(id_column), id_column, "left_semi").dropDuplicates([id_column])
-    return docs.join(groups.select(id_column), id_column, "left_anti").unionByName(repeated)
+    """``docs`` with one document of each near-duplicate group.
+
+    Rows that share an id are told apart by their texts; those that repeat
+    both are reduced to one. Rows without an id stay.
+    """
+    docs, key = docs.withColumn("__hash", F.xxhash64(text_column)), [id_column, "__hash"]
+    named = docs.where(F.col(id_column).isNotNull()).select(F.struct(*key).alias("key"), text_column)
+    groups = near_duplicates(named, "key", text_column).groupBy("key").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    groups = stage(docs.sparkSession, groups.where(~F.col("kept") | (F.col("n") > 1)).select("key.*", "kept"), "groups")
+    repeated = docs.join(groups.where("kept").select(key), key, "left_semi").dropDuplicates(key)
+    return docs.join(groups.select(key), key, "left_anti").unionByName(repeated).drop("__hash")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

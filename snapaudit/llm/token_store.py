@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapaudit.llm.pieces import PieceEncoder, tokenizer_path
@@ -114,7 +114,46 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, id_column: str
 
     kind = docs.schema[id_column].dataType.simpleString()
     ordered = docs.select(id_column, text_column).repartitionByRange(id_column).sortWithinPartitions(id_column)
-    ordered.mapInArrow(run, f"part int, segment int, start long, ids array<{kind}>, counts array<long>, codes binary").write.parquet(path)
+    ordered.mapInArrow(run, f"part int, segment int, start long, ids array<{kind}>, counts array<long>, codes binary").write.option("compression", "uncompressed").parquet(path)
+
+
+def _ids_before(segments: DataFrame) -> DataFrame:
+    """Per part, the number of ids in all parts before it."""
+    totals = segments.groupBy("part").agg(F.sum(_length()).alias("n"))
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    return totals.select("part", F.coalesce(before, F.lit(0)).alias("before"))
+
+
+def _length() -> Column:
+    """Number of ids in a segment."""
+    return F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)
+
+
+def read_tokens(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """The id at each distinct ``position``, counted over the whole store: (position, token).
+
+    The starts of the segments lead to the right one, and its rank directories
+    to the id: codes are stored uncompressed, and no other id is decoded.
+    Null positions and those outside the store are left out.
+    """
+    segments = spark.read.parquet(path)
+    starts = segments.select("part", "segment", "start", _length().alias("n")).join(_ids_before(segments), "part").select(
+        "part", "segment", "n", (F.col("start") + F.col("before")).alias("first"))
+    # Positions meet segments by blocks of positions; a segment can reach into several.
+    block = lambda at: F.floor(at / SEGMENT_TOKENS)
+    starts = starts.withColumn("block", F.explode(F.sequence(block(F.col("first")), block(F.col("first") + F.col("n") - 1))))
+    wanted = positions.select(F.col("position").cast("long")).distinct().withColumn("block", block(F.col("position")))
+    picks = wanted.join(starts, "block").withColumn("at", F.col("position") - F.col("first")).where("at >= 0 AND at < n")
+    picks = picks.groupBy("part", "segment").agg(F.collect_list("position").alias("positions"), F.any_value("first").alias("first"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for places, first, codes in zip(batch["positions"], batch["first"], batch["codes"]):
+                segment = Segment(codes.as_buffer())
+                yield pa.record_batch({"position": places.values, "token": pa.array([segment[i - first.as_py()] for i in places.as_py()], pa.int64())})
+
+    return segments.select("part", "segment", "codes").join(picks, ["part", "segment"]).select("positions", "first", "codes").mapInArrow(
+        run, "position long, token long")
 
 
 def read_token_store(spark: SparkSession, path: str, id_column: str = "doc_id") -> DataFrame:
@@ -134,12 +173,9 @@ def read_token_store(spark: SparkSession, path: str, id_column: str = "doc_id")
                     "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in zip(at, at[1:])], pa.int64()),
                 })
 
-    # One row per part: the ids of all parts before it.
-    totals = segments.groupBy("part").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     documents = segments.select("part", "start", "ids", "counts", "codes").mapInArrow(
         run, f"`{id_column}` {kind}, part int, start long, n_tokens long, ids_crc32 long")
-    return documents.join(totals.select("part", before.alias("before")), "part").select(
+    return documents.join(_ids_before(segments), "part").select(
         id_column, (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 

@@ -236,3 +236,12 @@ def test_crowded_and_extreme_vectors_are_linked(spark):
     found = vector_dedup.link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>"), window=32)
     n_links = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
     assert (n_links <= expected).all() and n_links.sum() >= 0.95 * expected.sum() > 400
+
+
+def test_rows_that_share_an_id_keep_their_texts(spark):
+    rng = np.random.default_rng(11)
+    first, second, third = (words(rng, 40) for _ in range(3))
+    rows = [(1, first), (1, second), (1, second), (2, first), (2, third), (None, third), (3, None), (4, "")]
+    kept = text_dedup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, first), (1, second), (2, third), (None, third), (3, None)])

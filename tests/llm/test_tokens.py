@@ -47,11 +47,14 @@ def test_token_store_reads_back(spark, odd_docs, empty_docs, expected):
     path = new_work_dir(spark, "tokens")
     docs = odd_docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     token_store.write_token_store(docs, path, tokenizer_path())
-    start = 0
+    start, every = 0, []
     for row in token_store.read_token_store(spark, path).orderBy("doc_id").collect():
         ids = np.array(next(v for (d, _), v in expected.items() if d == row.doc_id) + [2], "<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
+        every += ids.tolist()
+    places = spark.createDataFrame([(i,) for i in [None, -1, start, 0, 0, *range(start)]], "position long")
+    assert [tuple(r) for r in token_store.read_tokens(spark, path, places).orderBy("position").collect()] == list(enumerate(every))
     for name, part in (("odd", odd_docs), ("empty", empty_docs)):
         token_store.write_token_store(part, path + name, tokenizer_path())
         assert token_store.read_token_store(spark, path + name).count() == part.count()
