@@ -25,11 +25,13 @@ from snapaudit.session import stage
 BATCH_ROWS = 2000
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def _short_batches(spark: SparkSession) -> None:
     """Lower the session's batch size to BATCH_ROWS; a smaller one stays."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
-        spark.conf.set(name, BATCH_ROWS)
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
 
 
 def _neutral(docs: DataFrame) -> tuple[DataFrame, str, str]:
@@ -87,8 +89,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the documents of ``sf_dir`` through all stages."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, apply in STAGES:
-        docs = stage(spark, apply(spark, docs, sf_dir), name.replace(" ", "-"))
+    """Take the documents of ``sf_dir`` through all stages; the session's batch size is afterwards what it was before."""
+    docs, batch = spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.conf.get(BATCH_SETTING)
+    try:
+        for name, apply in STAGES:
+            docs = stage(spark, apply(spark, docs, sf_dir), name.replace(" ", "-"))
+    finally:
+        spark.conf.set(BATCH_SETTING, batch)
     return docs
