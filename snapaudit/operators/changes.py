@@ -77,10 +77,8 @@ class PairDiff:
     # -- wells ---------------------------------------------------------------------------------
     def affected_wells(self) -> DataFrame:
         s = self.spec
-        uploads = diff.shared(self.stats).groupBy(*self.by, s.well).agg(
+        return self.affected_shared_keys().groupBy(*self.by, s.well).agg(
             F.array_sort(F.collect_set(s.upload)).alias("shared_uploads"))
-        hit = diff.affected(self.wells).select(*self.by, s.well)
-        return hit.join(uploads, [*self.by, s.well])
 
     def well_row_tally(self) -> DataFrame:
         return diff.affected(self.wells).select(*self.by, self.spec.well, "n_shared", "n_old_only", "n_new_only")
