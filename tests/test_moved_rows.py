@@ -40,3 +40,10 @@ def stored(monkeypatch):
 
 def test_many_pairs_are_tagged_where_the_archive_is_read(spark):
     assert moved(P.tag_pairs(spark, archive(spark), [(OLD_DAY, NEW_DAY, "label")])) == []
+
+
+def test_an_arrival_is_compared_by_digests_first(spark, stored):
+    state, snapshots = IngestState(new_work_dir(spark, "state")), archive(spark)
+    for day in (OLD_DAY, NEW_DAY):
+        ingest_cycle(spark, state, snapshots, None, None, day)
+    assert stored["changed-tuples"].count() < snapshots.drop("snapshot_date", "raw_filename").distinct().count()
