@@ -17,12 +17,12 @@ def row_history(archive: DataFrame, dates: Sequence, spec: SnapshotSpec = DISCLO
     """Each row of the snapshots of ``dates``, in order, with its copies and the period from ``valid_from`` up to ``valid_to``.
 
     A period ends where a row disappears or changes its number of copies; it
-    is open (null) if it reaches the last date. Equal rows are counted before
-    they are moved, and a row's periods come from one number for each date.
+    is open (null) if it reaches the last date. All copies of a row meet in one
+    shuffle, and its periods come from one number for each date.
     """
     columns = spec.compared(archive.columns)
     days = F.array(*[F.lit(as_date(d)) for d in dates])
-    rows = archive.where(F.col(spec.date).isin([as_date(d) for d in dates]))
+    rows = archive.where(F.col(spec.date).isin([as_date(d) for d in dates])).repartition(*columns)
     counts = rows.groupBy(*columns, F.array_position(days, F.col(spec.date)).cast("int").alias("_at")).agg(F.count("*").alias("_n"))
     seen = counts.groupBy(*columns).agg(F.array_sort(F.collect_list(F.struct("_at", "_n"))).alias("_seen"))
 

@@ -47,3 +47,7 @@ def test_an_arrival_is_compared_by_digests_first(spark, stored):
     for day in (OLD_DAY, NEW_DAY):
         ingest_cycle(spark, state, snapshots, None, None, day)
     assert stored["changed-tuples"].count() < snapshots.drop("snapshot_date", "raw_filename").distinct().count()
+
+
+def test_row_history_moves_rows_once(spark):
+    assert len(moved(validity.row_history(archive(spark), [OLD_DAY, NEW_DAY]))) == 1
