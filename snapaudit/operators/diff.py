@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapaudit.functions.rows import hash_sum
+from snapaudit.functions.rows import hash_sum, row_digest
 from snapaudit.operators.pairs import IS_OLD
 from snapaudit.spec import DISCLOSURE_SPEC, SnapshotSpec
 
@@ -44,6 +44,14 @@ def tuple_counts(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def digested(tagged: DataFrame, keep: Sequence[str] = (), spec: SnapshotSpec = DISCLOSURE_SPEC) -> DataFrame:
+    """The tagged rows with a digest in place of their content; the disclosure and the columns of ``keep`` stay.
+
+    Its tuples have the same copy counts at a fraction of the width.
+    """
+    return tagged.select(*spec.disclosure, *keep, row_digest(data_columns(tagged)).alias("_row"), IS_OLD)
+
+
 def disclosure_digests(tagged: DataFrame, spec: SnapshotSpec = DISCLOSURE_SPEC, by: Sequence[str] = ()) -> DataFrame:
     """Number of rows and sum of row hashes of each disclosure in the old and new snapshot; only keys and hashes are moved."""
     columns = data_columns(tagged, by)

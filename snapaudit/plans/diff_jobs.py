@@ -47,6 +47,13 @@ def pair_diff(spark: SparkSession, root: str, old_date=None, new_date=None, labe
     return PairDiff(tagged, tuples=tuples), F.lit(label)
 
 
+def count_diff(spark: SparkSession, root: str, old_date=None, new_date=None, keep: Sequence[str] = ()) -> PairDiff:
+    """The diff of a pair for products that count rows: digests stand for the rows, so only keys and ``keep`` are moved."""
+    old_date, new_date, _ = _resolve(spark, root, old_date, new_date, None)
+    rows = diff.digested(P.tag_pair(table(spark, root, SNAPSHOTS), old_date, new_date, DISCLOSURE_SPEC), keep)
+    return PairDiff(rows, tuples=stage(spark, tuple_counts(rows), "digest-tuples"))
+
+
 def diff_of_changes(tagged: DataFrame, by: Sequence[str] = (), spec: SnapshotSpec = DISCLOSURE_SPEC) -> PairDiff:
     """A diff for change records alone: full rows are shuffled and stored only for disclosures whose digests tell of a change."""
     spark = tagged.sparkSession
@@ -145,12 +152,14 @@ def restrict_to_shared(spark: SparkSession, root: str, old_date=None, new_date=N
 
 
 def affected_well_rows(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    """Every row of both snapshots whose well is affected, keys missing or not."""
+    """Every row of both snapshots whose well is affected, keys missing or not.
+
+    The wells are stored first: Spark then knows how many there are, and can split a well with very many rows over tasks.
+    """
     S = DISCLOSURE_SPEC
     old_date, new_date, _ = _resolve(spark, root, old_date, new_date, None)
     archive = table(spark, root, SNAPSHOTS)
-    d = PairDiff(P.tag_pair(archive, old_date, new_date, S))
-    wells = d.well_row_tally().select(S.well)
+    wells = stage(spark, count_diff(spark, root, old_date, new_date).well_row_tally().select(S.well), "affected-wells")
     return archive.where(F.col(S.date).isin(old_date, new_date)).join(wells, S.well, "left_semi")
 
 

@@ -51,3 +51,9 @@ def test_an_arrival_is_compared_by_digests_first(spark, stored):
 
 def test_row_history_moves_rows_once(spark):
     assert len(moved(validity.row_history(archive(spark), [OLD_DAY, NEW_DAY]))) == 1
+
+
+def test_affected_wells_are_stored_before_their_rows_are_read(spark, root, stored):
+    diff_jobs.affected_well_rows(spark, root, OLD_DAY, NEW_DAY)
+    assert stored["affected-wells"].columns == ["APINumber"]
+    assert not any("CASNumber" in columns for columns in moved(stored["affected-wells"]))
