@@ -57,3 +57,8 @@ def test_affected_wells_are_stored_before_their_rows_are_read(spark, root, store
     diff_jobs.affected_well_rows(spark, root, OLD_DAY, NEW_DAY)
     assert stored["affected-wells"].columns == ["APINumber"]
     assert not any("CASNumber" in columns for columns in moved(stored["affected-wells"]))
+
+
+def test_pair_summary_moves_full_rows_of_changes_only(spark, root, stored):
+    archive_jobs.pair_summary(spark, root)
+    assert {"digests", "changed-tuples"} <= set(stored)
