@@ -62,3 +62,8 @@ def test_affected_wells_are_stored_before_their_rows_are_read(spark, root, store
 def test_pair_summary_moves_full_rows_of_changes_only(spark, root, stored):
     archive_jobs.pair_summary(spark, root)
     assert {"digests", "changed-tuples"} <= set(stored)
+
+
+def test_duplicate_lines_moves_no_content(spark):
+    found = moved(keys.duplicate_lines(archive(spark)))
+    assert found and not any("CASNumber" in columns for columns in found)
