@@ -67,3 +67,8 @@ def test_pair_summary_moves_full_rows_of_changes_only(spark, root, stored):
 def test_duplicate_lines_moves_no_content(spark):
     found = moved(keys.duplicate_lines(archive(spark)))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_snapshot_profile_moves_no_content(spark):
+    found = moved(keys.snapshot_profile(archive(spark)))
+    assert found and not any("CASNumber" in columns for columns in found)
