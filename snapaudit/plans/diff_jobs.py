@@ -104,7 +104,7 @@ def disclosure_differs(spark: SparkSession, root: str, old_date=None, new_date=N
 
 
 def affected_wells(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date)[0].affected_wells()
+    return count_diff(spark, root, old_date, new_date).affected_wells()
 
 
 def well_row_tally(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:

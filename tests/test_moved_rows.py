@@ -72,3 +72,8 @@ def test_duplicate_lines_moves_no_content(spark):
 def test_snapshot_profile_moves_no_content(spark):
     found = moved(keys.snapshot_profile(archive(spark)))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_affected_wells_moves_no_content(spark, root, stored):
+    found = moved(diff_jobs.affected_wells(spark, root, OLD_DAY, NEW_DAY))
+    assert found and not any("CASNumber" in columns for columns in found)
