@@ -38,12 +38,15 @@ def pair_diff(spark: SparkSession, root: str, old_date=None, new_date=None, labe
 
     With ``staged`` the distinct tuples of the pair (the one full-width
     aggregation) are computed once and stored, which pays off for every
-    product built from more than one branch over them.
+    product built from more than one branch over them. Equal rows then
+    meet in a shuffle before they are counted: few rows of a snapshot are
+    equal, so counting them where they are read would only fill memory.
     """
     old_date, new_date, label = _resolve(spark, root, old_date, new_date, label)
     archive = table(spark, root, SNAPSHOTS)
     tagged = P.tag_pair(archive, old_date, new_date, DISCLOSURE_SPEC)
-    tuples = stage(spark, tuple_counts(tagged), "pair-tuples") if staged else None
+    together = tagged.repartition(*diff.data_columns(tagged))
+    tuples = stage(spark, tuple_counts(together), "pair-tuples") if staged else None
     return PairDiff(tagged, tuples=tuples), F.lit(label)
 
 

@@ -77,3 +77,8 @@ def test_snapshot_profile_moves_no_content(spark):
 def test_affected_wells_moves_no_content(spark, root, stored):
     found = moved(diff_jobs.affected_wells(spark, root, OLD_DAY, NEW_DAY))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_align_lines_counts_rows_after_they_met(spark, root, stored):
+    diff_jobs.align_lines(spark, root, OLD_DAY, NEW_DAY)
+    assert [P.IS_OLD in columns for columns in moved(stored["pair-tuples"])] == [True]
