@@ -82,3 +82,8 @@ def test_affected_wells_moves_no_content(spark, root, stored):
 def test_align_lines_counts_rows_after_they_met(spark, root, stored):
     diff_jobs.align_lines(spark, root, OLD_DAY, NEW_DAY)
     assert [P.IS_OLD in columns for columns in moved(stored["pair-tuples"])] == [True]
+
+
+def test_cell_mismatch_counts_rows_after_they_met(spark, root, stored):
+    diff_jobs.cell_mismatch(spark, root, OLD_DAY, NEW_DAY)
+    assert [P.IS_OLD in columns for columns in moved(stored["pair-tuples"])] == [True]
