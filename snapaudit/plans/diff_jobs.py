@@ -103,7 +103,7 @@ def row_diff(spark: SparkSession, root: str, old_date=None, new_date=None) -> Da
 
 
 def disclosure_differs(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date, staged=False)[0].disclosure_differs()
+    return count_diff(spark, root, old_date, new_date).disclosure_differs()
 
 
 def affected_wells(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
