@@ -92,3 +92,8 @@ def test_cell_mismatch_counts_rows_after_they_met(spark, root, stored):
 def test_disclosure_differs_moves_no_content(spark, root, stored):
     found = moved(diff_jobs.disclosure_differs(spark, root, OLD_DAY, NEW_DAY))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_row_diff_counts_rows_after_they_met(spark, root, stored):
+    diff_jobs.row_diff(spark, root, OLD_DAY, NEW_DAY)
+    assert [P.IS_OLD in columns for columns in moved(stored["pair-tuples"])] == [True]
