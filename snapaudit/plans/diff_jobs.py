@@ -111,7 +111,7 @@ def affected_wells(spark: SparkSession, root: str, old_date=None, new_date=None)
 
 
 def well_row_tally(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return pair_diff(spark, root, old_date, new_date, staged=False)[0].well_row_tally()
+    return count_diff(spark, root, old_date, new_date).well_row_tally()
 
 
 def well_representative(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:

@@ -97,3 +97,8 @@ def test_disclosure_differs_moves_no_content(spark, root, stored):
 def test_row_diff_counts_rows_after_they_met(spark, root, stored):
     diff_jobs.row_diff(spark, root, OLD_DAY, NEW_DAY)
     assert [P.IS_OLD in columns for columns in moved(stored["pair-tuples"])] == [True]
+
+
+def test_well_row_tally_moves_no_content(spark, root, stored):
+    found = moved(diff_jobs.well_row_tally(spark, root, OLD_DAY, NEW_DAY))
+    assert found and not any("CASNumber" in columns for columns in found)
