@@ -171,7 +171,8 @@ def hashed_changed_wells(spark: SparkSession, root: str, old_date=None, new_date
 
 
 def operator_edit_rate(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:
-    return edit_rate(pair_diff(spark, root, old_date, new_date)[0])
+    S = DISCLOSURE_SPEC
+    return edit_rate(count_diff(spark, root, old_date, new_date, keep=[S.line, S.operator, S.job_end]))
 
 
 def cas_churn(spark: SparkSession, root: str, old_date=None, new_date=None) -> DataFrame:

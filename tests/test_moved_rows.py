@@ -102,3 +102,8 @@ def test_row_diff_counts_rows_after_they_met(spark, root, stored):
 def test_well_row_tally_moves_no_content(spark, root, stored):
     found = moved(diff_jobs.well_row_tally(spark, root, OLD_DAY, NEW_DAY))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_operator_edit_rate_moves_no_content(spark, root, stored):
+    found = moved(diff_jobs.operator_edit_rate(spark, root, OLD_DAY, NEW_DAY))
+    assert found and not any("CASNumber" in columns for columns in found)
