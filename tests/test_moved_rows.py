@@ -107,3 +107,8 @@ def test_well_row_tally_moves_no_content(spark, root, stored):
 def test_operator_edit_rate_moves_no_content(spark, root, stored):
     found = moved(diff_jobs.operator_edit_rate(spark, root, OLD_DAY, NEW_DAY))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_file_reshuffle_moves_no_content(spark):
+    found = moved(keys.file_reshuffle(P.tag_pair(archive(spark), OLD_DAY, NEW_DAY, keep=[c for c in archive(spark).columns if c != "snapshot_date"])))
+    assert found and not any("CASNumber" in columns for columns in found)
