@@ -112,3 +112,10 @@ def test_operator_edit_rate_moves_no_content(spark, root, stored):
 def test_file_reshuffle_moves_no_content(spark):
     found = moved(keys.file_reshuffle(P.tag_pair(archive(spark), OLD_DAY, NEW_DAY, keep=[c for c in archive(spark).columns if c != "snapshot_date"])))
     assert found and not any("CASNumber" in columns for columns in found)
+
+
+def test_an_ingest_run_moves_full_rows_of_changes_only(spark, stored):
+    state, snapshots = IngestState(new_work_dir(spark, "state")), archive(spark)
+    for day in (OLD_DAY, NEW_DAY):
+        ingest_cycle(spark, state, snapshots, None, None, day)
+    assert not any("CASNumber" in columns for columns in moved(stored["digests"]))
