@@ -141,6 +141,21 @@ def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
         F.col("left") >= similarity * F.col("n") - 1e-6)
 
 
+def marked(docs: DataFrame, keys: DataFrame, names: list[str]) -> DataFrame:
+    """``docs`` with ``__maybe``: true where the columns ``names`` may be among those of ``keys``, as it is for few others.
+
+    Tasks get a bit map of two bytes for each key. A join of the marked rows then
+    gives the exact answer, and the texts of all others need not be moved for it.
+    """
+    bits, part = 16 * (keys.count() + 1), 1 << 15
+    place = F.pmod(F.xxhash64(*names), F.lit(bits))
+    maps = keys.select(place.alias("place")).groupBy(F.floor(F.col("place") / part).alias("__part")).agg(
+        F.bitmap_construct_agg(F.col("place") % part).alias("__map"))
+    byte = F.conv(F.hex(F.substring("__map", F.floor(place % part / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.withColumn("__part", F.floor(place / part)).join(F.broadcast(maps), "__part", "left")
+    return found.withColumn("__maybe", F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))).drop("__part", "__map")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY,
                     words: int = WORDS, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """Per document: (id, class_id: smallest id of its group, kept: whether it stands for the group)."""
@@ -159,8 +174,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = buckets.where((F.col("node") != F.col("first.node")) & close(F.col("n"), F.col("first.n")))
     stars = stars.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
 
-    members = buckets.select("node").distinct().join(texts.select("node", "id"), "node")
-    sets = plain.join(members, "id").select("node", "text").mapInArrow(_sets(words), "node long, codes array<long>, parity array<long>")
+    members = stage(spark, buckets.select("node").distinct().join(texts.select("node", "id"), "node"), "members")
+    sets = marked(plain, members, ["id"]).where("__maybe").join(members, "id").select("node", "text").mapInArrow(_sets(words), "node long, codes array<long>, parity array<long>")
     sets = stage(spark, sets.dropDuplicates(["node"]), "shingles")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -201,8 +216,13 @@ def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     named = docs.where(F.col(id_column).isNotNull()).select(F.struct(*key).alias("key"), text_column)
     groups = near_duplicates(named, "key", text_column).groupBy("key").agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
     groups = stage(docs.sparkSession, groups.where(~F.col("kept") | (F.col("n") > 1)).select("key.*", "kept"), "groups")
-    repeated = docs.join(groups.where("kept").select(key), key, "left_semi").dropDuplicates(key)
-    return docs.join(groups.select(key), key, "left_anti").unionByName(repeated).drop("__hash")
+    docs = marked(docs, groups, key)
+    found = docs.where("__maybe")
+    # Stored on their own, as there are few of them if any, which Spark then knows.
+    twice = stage(docs.sparkSession, groups.where("kept").select(key), "repeated")
+    repeated = found.join(twice, key, "left_semi").dropDuplicates(key)
+    rest = docs.where("NOT __maybe").unionByName(found.join(groups.select(key), key, "left_anti"))
+    return rest.unionByName(repeated).drop("__hash", "__maybe")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -135,6 +135,13 @@ def test_near_duplicate_groups(spark, odd_docs, empty_docs):
     assert text_dedup.near_duplicates(empty_docs).count() == 0
 
 
+def test_few_other_rows_are_marked(spark):
+    docs = spark.range(100_000).selectExpr("id", "CAST(id AS string) AS text")
+    for wanted, most in (("id % 10 = 3", 17_000), ("id < 0", 0)):
+        found = text_dedup.marked(docs, docs.where(wanted), ["id", "text"]).where("__maybe")
+        assert found.where(wanted).count() == docs.where(wanted).count() and found.count() <= most
+
+
 @pytest.mark.parametrize("many", [1000, 1])
 def test_repeated_passages(spark, odd_docs, empty_docs, monkeypatch, many):
     """Both ways to settle an anchor give what counting all passages gives."""
