@@ -71,7 +71,7 @@ def archive_snapshot(spark: SparkSession, root: str, force: bool = False) -> Dat
     archive = table(spark, root, SNAPSHOTS)
     gate = catalog.arrival_gate(catalog.snapshot_fingerprint(archive, S), S, force=force)
     days = [r[0] for r in gate.where("archived").select(S.date).collect()]
-    stores.archive_snapshots(archive.where(F.col(S.date).isin(days)), path, S.date)
+    stores.archive_snapshots(archive, path, S.date, days)
     return stores.read_archive(spark, path).groupBy(S.date).agg(F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -8,6 +8,7 @@ from snapaudit.plans.ingest import append_new_uploads
 from snapaudit.plans.tables import CURATED, LEDGER, SNAPSHOTS, table
 from snapaudit.session import new_work_dir
 from snapaudit.sources import stores
+from tests.frames import NEW_DAY, OLD_DAY, archive
 
 
 def rows(df):
@@ -58,3 +59,18 @@ def test_report_parts_read_in_order_give_the_sorted_report(spark, mid_root):
             lines += f.read().splitlines()
     want = [r[0] for r in report.orderBy("section", "key", "seq", "line").select("line").collect()]
     assert lines == want and len(lines) > 0
+
+
+def test_dates_are_archived_without_sorting_their_rows(spark):
+    snapshots, path = archive(spark), f"{new_work_dir(spark, 'archive-dates')}/snapshots"
+    stores.archive_snapshots(snapshots, path)
+    assert rows(stores.read_archive(spark, path).select(snapshots.columns)) == rows(snapshots)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(max(0, runs.size() - 6), runs.size())]
+    writes = [p for p in plans if "InsertIntoHadoopFs" in p and "archive-dates" in p]
+    assert writes and not any("Sort" in p.split("\n\n")[0] for p in writes)
+
+    stores.archive_snapshots(snapshots.where(F.col("snapshot_date") == F.lit(NEW_DAY)).limit(2), path, days=[NEW_DAY])
+    assert stores.read_archive(spark, path, NEW_DAY).count() == 2
+    assert stores.read_archive(spark, path, OLD_DAY).count() == snapshots.where(F.col("snapshot_date") == F.lit(OLD_DAY)).count()
